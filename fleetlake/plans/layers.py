@@ -107,8 +107,8 @@ def publish_gold(silver: DataFrame, gold_path: str) -> StepCounts:
 
 def publish_report(silver: DataFrame, report_path: str, k: int = DEFAULT_TOP_K) -> StepCounts:
     """Write the sorted hourly top-speed CSV report."""
-    report, obs = _observed(top_speeds_per_hour(silver, k), "report_rows", rows=F.count(F.lit(1)))
-    write_speed_report(report, report_path)
+    obs = Observation("report_rows")
+    write_speed_report(top_speeds_per_hour(silver, k), report_path, observation=obs)
     return StepCounts("report", report_path, {"rows": int(obs.get.get("rows") or 0)})
 
 

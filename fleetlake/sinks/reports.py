@@ -9,7 +9,7 @@ file set reads back in report order (see ``fleetlake.sources.reports``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetlake.functions.time import hour_label
@@ -47,9 +47,16 @@ def speed_report_rows(report: DataFrame) -> DataFrame:
     )
 
 
-def write_speed_report(report: DataFrame, path: str) -> None:
-    """Write the hourly top-speed report, ordered by hour, speed descending, VIN."""
-    write_csv(speed_report_rows(report), path)
+def write_speed_report(report: DataFrame, path: str, observation: Observation | None = None) -> None:
+    """Write the hourly top-speed report, ordered by hour, speed descending, VIN.
+
+    An ``observation`` counts the written rows.  It is attached after the sort,
+    because the sort first samples its input in a separate pass.
+    """
+    rows = speed_report_rows(report)
+    if observation is not None:
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
+    write_csv(rows, path)
 
 
 def write_violation_report(violations: DataFrame, path: str) -> None:
