@@ -206,3 +206,99 @@ SELECT b.batch_id, coalesce(n, 0) AS n_times,
        CASE WHEN coalesce(n, 0) = 0 THEN 'UNSORTED' WHEN NOT coalesce(fell, false) THEN 'sorted_asc'
             WHEN NOT coalesce(rose, false) THEN 'sorted_desc' ELSE 'UNSORTED' END AS order_label
 FROM b LEFT JOIN s USING (batch_id)"""
+
+LAYER_SHAPES = f"""WITH {SILVER_CTE}, {GOLD_CTE}, {HOURLY_CTE}
+SELECT 'bronze' AS layer, (SELECT count(*) FROM bronze) AS row_count, 16 AS column_count, true AS has_date, true AS has_hour
+UNION ALL SELECT 'silver', (SELECT count(*) FROM silver), 16, true, true
+UNION ALL SELECT 'gold', (SELECT count(*) FROM gold), 4, false, false
+UNION ALL SELECT 'report', (SELECT count(*) FROM report), 3, false, false"""
+
+BRONZE_NULL_COUNTS = f"""WITH {BRONZE_CTE}
+SELECT 'ingest_seq' AS column_name, count(*) FILTER (WHERE ingest_seq IS NULL) AS nulls FROM bronze
+UNION ALL SELECT 'batch_id', count(*) FILTER (WHERE batch_id IS NULL) FROM bronze
+UNION ALL SELECT 'vin', count(*) FILTER (WHERE vin IS NULL) FROM bronze
+UNION ALL SELECT 'timestamp', count(*) FILTER (WHERE timestamp IS NULL) FROM bronze
+UNION ALL SELECT 'manufacturer', count(*) FILTER (WHERE manufacturer IS NULL) FROM bronze
+UNION ALL SELECT 'model', count(*) FILTER (WHERE model IS NULL) FROM bronze
+UNION ALL SELECT 'gearPosition', count(*) FILTER (WHERE gearPosition IS NULL) FROM bronze
+UNION ALL SELECT 'velocity', count(*) FILTER (WHERE velocity IS NULL OR isnan(velocity)) FROM bronze
+UNION ALL SELECT 'frontLeftDoorState', count(*) FILTER (WHERE frontLeftDoorState IS NULL) FROM bronze
+UNION ALL SELECT 'wipersState', count(*) FILTER (WHERE wipersState IS NULL) FROM bronze
+UNION ALL SELECT 'driverSeatbeltState', count(*) FILTER (WHERE driverSeatbeltState IS NULL) FROM bronze
+UNION ALL SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL OR isnan(latitude)) FROM bronze
+UNION ALL SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL OR isnan(longitude)) FROM bronze
+UNION ALL SELECT 'ts_utc', count(*) FILTER (WHERE ts_utc IS NULL) FROM bronze
+UNION ALL SELECT 'date', count(*) FILTER (WHERE date IS NULL) FROM bronze
+UNION ALL SELECT 'hour', count(*) FILTER (WHERE hour IS NULL) FROM bronze"""
+
+DISTINCT_VINS = f"""WITH {SILVER_CTE}, {GOLD_CTE}
+SELECT 'bronze' AS layer, (SELECT count(DISTINCT vin) FROM bronze) AS distinct_vins
+UNION ALL SELECT 'silver', (SELECT count(DISTINCT vin) FROM silver)
+UNION ALL SELECT 'gold', (SELECT count(DISTINCT vin) FROM gold)"""
+
+TIME_GEAR_RANGES = f"""WITH {SILVER_CTE}
+SELECT (SELECT min(ts_utc) FROM bronze) AS min_ts_utc, (SELECT max(ts_utc) FROM bronze) AS max_ts_utc,
+       (SELECT min(gearPosition) FROM silver) AS min_gear, (SELECT max(gearPosition) FROM silver) AS max_gear"""
+
+PARTITION_COUNTS = f"WITH {BRONZE_CTE} SELECT date, hour, count(*) AS rows FROM bronze GROUP BY 1, 2"
+
+VALUE_COUNTS = f"""WITH {BRONZE_CTE},
+long AS (
+  SELECT 'gearPosition' AS column_name, gearPosition AS value FROM bronze
+  UNION ALL SELECT 'driverSeatbeltState', driverSeatbeltState FROM bronze
+  UNION ALL SELECT 'frontLeftDoorState', frontLeftDoorState FROM bronze
+  UNION ALL SELECT 'wipersState', CAST(wipersState AS VARCHAR) FROM bronze
+  UNION ALL SELECT 'manufacturer', manufacturer FROM bronze
+  UNION ALL SELECT 'model', model FROM bronze
+),
+c AS (SELECT column_name, value, count(*) AS rows FROM long GROUP BY 1, 2)
+SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value ASC NULLS LAST) AS INTEGER) AS rank,
+       value, rows
+FROM c QUALIFY rank <= 10"""
+
+DUPLICATE_ROWS = f"""WITH {BRONZE_CTE}
+SELECT (SELECT count(*) FROM bronze) - (SELECT count(*) FROM (SELECT DISTINCT vin, timestamp FROM bronze)) AS duplicate_rows"""
+
+HOURLY_VOLUME = f"""WITH {BRONZE_CTE}
+SELECT date_trunc('hour', ts_utc) AS date_hour, count(*) AS rows FROM bronze GROUP BY 1 ORDER BY 1 DESC LIMIT 24"""
+
+POSITION_DENSITY = f"""WITH {BRONZE_CTE}
+SELECT CAST(floor(longitude / 10.0) AS INTEGER) AS lon_cell, CAST(floor(latitude / 10.0) AS INTEGER) AS lat_cell,
+       count(*) AS rows
+FROM bronze WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+GROUP BY 1, 2"""
+
+BUSIEST_VIN_SPEEDS = f"""WITH {BRONZE_CTE},
+top AS (SELECT vin FROM bronze WHERE vin IS NOT NULL GROUP BY vin ORDER BY count(*) DESC, vin LIMIT 1)
+SELECT velocity, count(*) AS rows FROM bronze WHERE vin = (SELECT vin FROM top) GROUP BY 1"""
+
+SILVER_RULE_VIOLATIONS = f"""WITH {SILVER_CTE}
+SELECT count(*) FILTER (WHERE regexp_matches(manufacturer, '{WS}$')) AS trailing_space_names,
+       count(*) FILTER (WHERE gearPosition <> floor(gearPosition)) AS fractional_gears,
+       count(*) FILTER (WHERE velocity < 0 OR velocity > 300) AS speed_outliers
+FROM silver"""
+
+TOP_SPEED_SUMMARY = f"""WITH {SILVER_CTE}, {HOURLY_CTE}
+SELECT count(top_velocity) AS count, avg(top_velocity) AS mean,
+       CASE WHEN count(top_velocity) >= 2 THEN stddev_samp(top_velocity) END AS std, min(top_velocity) AS min,
+       quantile_cont(top_velocity, 0.25) AS p25, quantile_cont(top_velocity, 0.5) AS p50,
+       quantile_cont(top_velocity, 0.75) AS p75, max(top_velocity) AS max
+FROM report"""
+
+GOLD_STATE_COUNTS = f"""WITH {SILVER_CTE}, {GOLD_CTE}
+SELECT 'front_left_door_state' AS column_name, front_left_door_state AS value, count(*) AS rows FROM gold GROUP BY 2
+UNION ALL SELECT 'wipers_state', CAST(wipers_state AS VARCHAR), count(*) FROM gold GROUP BY 2"""
+
+FIRST_SPEED_OUTLIERS = f"""WITH {BRONZE_CTE}
+SELECT * FROM bronze WHERE velocity > 300 ORDER BY ingest_seq LIMIT 3"""
+
+SILVER_WITH_VIN_AND_SPEED = f"""WITH {SILVER_CTE}
+SELECT * FROM silver WHERE vin IS NOT NULL AND velocity IS NOT NULL AND NOT isnan(velocity)"""
+
+CONSTANT_SPEED_VINS = f"""WITH {SILVER_CTE}
+SELECT vin, count(*) AS rows, min(velocity) AS velocity FROM silver WHERE velocity IS NOT NULL
+GROUP BY vin HAVING count(*) >= 100 AND min(velocity) = max(velocity)"""
+
+HOURLY_ACTIVE_VINS = f"""WITH {SILVER_CTE}
+SELECT date_trunc('hour', ts_utc) AS date_hour, count(*) AS messages, count(DISTINCT vin) AS vehicles
+FROM silver GROUP BY 1"""
