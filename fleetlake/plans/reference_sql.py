@@ -302,3 +302,23 @@ GROUP BY vin HAVING count(*) >= 100 AND min(velocity) = max(velocity)"""
 HOURLY_ACTIVE_VINS = f"""WITH {SILVER_CTE}
 SELECT date_trunc('hour', ts_utc) AS date_hour, count(*) AS messages, count(DISTINCT vin) AS vehicles
 FROM silver GROUP BY 1"""
+
+HWM_MISSED = f"""WITH {BRONZE_CTE},
+b AS (SELECT batch_id, count(*) AS landed, max(ts_utc) AS bmax FROM bronze GROUP BY 1),
+m AS (SELECT batch_id, landed, max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM b)
+SELECT m.batch_id, m.landed,
+       count(*) FILTER (WHERE m.mark IS NOT NULL AND r.ts_utc <= m.mark - INTERVAL 1 HOUR) AS missed
+FROM m JOIN bronze r USING (batch_id) GROUP BY m.batch_id, m.landed"""
+
+REPLAY_COUNTS = f"""WITH {SILVER_STEPS_CTE},
+ids AS (SELECT DISTINCT batch_id AS upto FROM telemetry_messages),
+pre AS (SELECT ids.upto, s.* FROM ids JOIN steps s ON s.batch_id <= ids.upto),
+kept AS (SELECT * FROM pre QUALIFY row_number() OVER (PARTITION BY upto, vin, timestamp ORDER BY ingest_seq DESC) = 1),
+hourly AS (SELECT upto, date_trunc('hour', ts_utc) AS h, vin FROM kept WHERE velocity IS NOT NULL GROUP BY ALL),
+per_hour AS (SELECT upto, h, least(count(*), 10) AS n FROM hourly GROUP BY ALL)
+SELECT ids.upto AS batch_id,
+       (SELECT count(*) FROM bronze b WHERE b.batch_id <= ids.upto) AS bronze_rows,
+       (SELECT count(*) FROM kept k WHERE k.upto = ids.upto) AS silver_rows,
+       (SELECT count(DISTINCT vin) FROM kept k WHERE k.upto = ids.upto) AS gold_rows,
+       (SELECT coalesce(sum(n), 0) FROM per_hour p WHERE p.upto = ids.upto) AS report_rows
+FROM ids"""
