@@ -26,8 +26,8 @@ def _silver(spark):
 
 def test_unique_key_check(spark):
     df = land_bronze(messages(spark, [message(0), message(1), message(2, vin=None), message(3, vin=None)]))
-    got = sorted((r.vin, r.copies) for r in checks.repeated_keys(df).collect())
-    assert got == [(None, 2), ("VIN00000000000001", 2)]
+    got = sorted(((r.vin or ""), r.copies) for r in checks.repeated_keys(df).collect())
+    assert got == [("", 2), ("VIN00000000000001", 2)]
     checks.require_unique_key(build_silver(df.where(F.col("vin").isNotNull())))
     with pytest.raises(checks.CheckFailed):
         checks.require_unique_key(df)
