@@ -26,8 +26,8 @@ def order_label(rises: Column, falls: Column, n: Column) -> Column:
     """The order label from "some value rose", "some value fell" and the value count."""
     return (
         F.when(n == 0, F.lit("UNSORTED"))
-        .when(~rises, F.lit("sorted_asc"))
-        .when(~falls, F.lit("sorted_desc"))
+        .when(~falls, F.lit("sorted_asc"))
+        .when(~rises, F.lit("sorted_desc"))
         .otherwise(F.lit("UNSORTED"))
     )
 

@@ -17,10 +17,12 @@ def _responses(spark, rows):
 def test_parse_fields_and_rejections(spark):
     # Response bodies made up for the test.
     good = json.dumps([
-        {"vin": "A", "timestamp": 1740787200000.9999999, "gearPosition": 3, "velocity": "12.5", "wipersState": True, "extra": 1},
+        {"vin": "A", "timestamp": "EXACT_TIME", "gearPosition": 3, "velocity": "12.5", "wipersState": True, "extra": 1},
         {"vin": "B", "timestamp": "n/a", "velocity": "NaN", "latitude": 1.5},
         {"vin": 5, "timestamp": " 1740787200001 ", "velocity": 7},
     ])
+    # A Python float cannot hold this number, so its digits go into the text as sent.
+    good = good.replace('"EXACT_TIME"', "1740787200000.9999999")
     rows = [(1, 200, good), (2, 500, '{"error": "x"}'), (3, None, None), (4, 200, '[{"vin": "C"'),
             (5, 200, "[]"), (6, 200, '{"vin": "D"}')]
     readable, rejected = feed.split_responses(_responses(spark, rows))
