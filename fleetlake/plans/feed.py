@@ -42,3 +42,17 @@ def feed_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields found in feed messages and the JSON types each carries."""
     readable, _ = feed.split_responses(read_feed_responses(spark, tables_dir))
     return feed.field_census(readable)
+
+
+def ingest_http_feed(
+    spark: SparkSession, url: str, bronze_path: str, amount: int = 10_000, requests: int = 1
+) -> dict[str, int]:
+    """Poll the live feed ``requests`` times for ``amount`` messages and append them to Bronze.
+
+    Any failed request fails the job before anything is written.  Returns the
+    row counts observed while landing.
+    """
+    from fleetlake.sources.http_feed import http_feed_messages
+
+    messages = http_feed_messages(spark, url, amount=amount, requests=requests)
+    return land_messages(messages, bronze_path, mode="append").counts
