@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.plans.layers import LakePaths, land_messages
@@ -45,7 +47,7 @@ def feed_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_http_feed(
-    spark: SparkSession, url: str, bronze_path: str, amount: int = 10_000, requests: int = 1
+    spark: SparkSession, url: str | Sequence[str], bronze_path: str, amount: int = 10_000, requests: int = 1
 ) -> dict[str, int]:
     """Poll the live feed ``requests`` times for ``amount`` messages and append them to Bronze.
 

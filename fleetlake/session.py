@@ -7,6 +7,7 @@ checkpoints go under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,14 +36,24 @@ def build_session(master: str = "local[*]", app_name: str = "fleetlake", **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
+
+    The folder is also made the context's checkpoint folder, so ``checkpoint()``
+    writes there.  Only a ``local`` session, whose one machine is the whole
+    cluster, gets a fresh folder of its own when the setting is missing; any
+    other session without the setting is an error.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="fleetlake-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -1,9 +1,10 @@
 """The upstream HTTP feed as a Spark table source.
 
 The feed answers ``GET <url>?amount=N`` with a JSON array of up to ``N``
-messages.  ``read_http_feed`` makes ``requests`` such calls, one per input
-partition, so several executors poll the feed at once, and returns one row per
-response in the layout of the stored feed responses::
+messages.  ``read_http_feed`` makes ``requests`` such calls to each of one or
+more feed URLs (a feed split over several endpoints is polled in one read), one
+call per input partition, so several executors poll the feed at once, and
+returns one row per response in the layout of the stored feed responses::
 
     response_id, requested_amount, requested_at, http_status, content_type, body
 
@@ -22,11 +23,12 @@ import datetime as dt
 import json
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from fleetlake.session import shared_dir
 from fleetlake.sources import feed
 
 FORMAT_NAME = "fleet_http_feed"
@@ -85,17 +87,19 @@ def fetch(url: str, amount: int, timeout: float) -> tuple[int, str | None, str]:
 
 
 class _Request(InputPartition):
-    def __init__(self, response_id: int):
+    def __init__(self, response_id: int, url: str):
         super().__init__(response_id)
         self.response_id = response_id
+        self.url = url
 
 
 class _FeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         options = {key.lower(): value for key, value in options.items()}
-        if "url" not in options:
-            raise ValueError("the feed source needs a 'url' option")
-        self.url = options["url"]
+        urls = options.get("urls") or options.get("url")
+        if not urls:
+            raise ValueError("the feed source needs a 'url' option (or 'urls', one per line)")
+        self.urls = [line.strip() for line in urls.splitlines() if line.strip()]
         self.amount = int(options.get("amount", DEFAULT_AMOUNT))
         self.requests = int(options.get("requests", 1))
         self.first_id = int(options.get("firstresponseid", 0))
@@ -104,17 +108,19 @@ class _FeedReader(DataSourceReader):
             raise ValueError("'amount' and 'requests' must be positive")
 
     def partitions(self) -> list[InputPartition]:
-        return [_Request(self.first_id + i) for i in range(self.requests)]
+        calls = [url for url in self.urls for _ in range(self.requests)]
+        return [_Request(self.first_id + i, url) for i, url in enumerate(calls)]
 
     def read(self, partition: _Request) -> Iterator[tuple]:
         requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        status, content_type, body = fetch(self.url, self.amount, self.timeout)
+        status, content_type, body = fetch(partition.url, self.amount, self.timeout)
         yield (partition.response_id, self.amount, requested_at, status, content_type, body)
 
 
 class FeedDataSource(DataSource):
-    """``spark.read.format("fleet_http_feed")`` with options ``url``, ``amount``,
-    ``requests``, ``firstResponseId`` and ``timeout`` (seconds)."""
+    """``spark.read.format("fleet_http_feed")`` with options ``url`` (or ``urls``,
+    one per line), ``amount``, ``requests`` (per URL), ``firstResponseId`` and
+    ``timeout`` (seconds)."""
 
     @classmethod
     def name(cls) -> str:
@@ -129,17 +135,18 @@ class FeedDataSource(DataSource):
 
 def read_http_feed(
     spark: SparkSession,
-    url: str,
+    url: str | Sequence[str],
     amount: int = DEFAULT_AMOUNT,
     requests: int = 1,
     first_response_id: int = 0,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
 ) -> DataFrame:
-    """Responses of ``requests`` parallel feed calls of ``amount`` messages each."""
+    """Responses of ``requests`` parallel calls per feed URL of ``amount`` messages each."""
+    urls = [url] if isinstance(url, str) else list(url)
     spark.dataSource.register(FeedDataSource)
     return (
         spark.read.format(FORMAT_NAME)
-        .option("url", url)
+        .option("urls", "\n".join(urls))
         .option("amount", amount)
         .option("requests", requests)
         .option("firstResponseId", first_response_id)
@@ -148,12 +155,13 @@ def read_http_feed(
     )
 
 
-def http_feed_messages(spark: SparkSession, url: str, **options) -> DataFrame:
+def http_feed_messages(spark: SparkSession, url: str | Sequence[str], **options) -> DataFrame:
     """Raw message rows from the live feed, ready for ``land_messages``.
 
     The responses are fetched once and kept (``checkpoint``) before parsing, so
     a retried task never polls the feed a second time for different messages.
     """
+    shared_dir(spark)
     responses = read_http_feed(spark, url, **options).checkpoint(eager=True)
     readable, _ = feed.split_responses(responses)
     return feed.messages_from_responses(readable)
