@@ -13,18 +13,20 @@ body is not a JSON array fails the read, so a broken batch never lands as a
 partial one.  Only the fetch and that check run in Python; turning bodies into
 message rows is done by ``fleetlake.sources.feed`` inside the JVM.
 
-The reading Python workers must be able to import ``fleetlake`` (ship it with
-``--py-files`` on a cluster).
+The source's classes are sent to the Python workers by value, so the workers
+need not be able to import ``fleetlake``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -143,6 +145,7 @@ def read_http_feed(
 ) -> DataFrame:
     """Responses of ``requests`` parallel calls per feed URL of ``amount`` messages each."""
     urls = [url] if isinstance(url, str) else list(url)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FeedDataSource)
     return (
         spark.read.format(FORMAT_NAME)
