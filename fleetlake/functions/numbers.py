@@ -15,37 +15,57 @@ exponent is applied.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions.text import strip_unicode_space
+from fleetlake.functions.text import WHITESPACE_CLASS
 
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
-_INTEGER = r"^[+-]?[0-9]+\z"
-_FIXED_POINT = r"^[+-]?(?:[0-9]+\.[0-9]*|\.[0-9]+)\z"
-_EXPONENT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+\z"
+
+# The whole text: white space, one number (captured), white space.  One match
+# both checks the form and strips the padding, so each value is scanned once.
+_PADDED_NUMBER = (
+    rf"^{WHITESPACE_CLASS}*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+    rf"{WHITESPACE_CLASS}*\z"
+)
+
+
+def number_text(text: Column) -> Column:
+    """The stripped text when it is a finite decimal number, else the empty string; null stays null."""
+    return F.regexp_extract(text, _PADDED_NUMBER, 1)
 
 
 def is_number_text(text: Column) -> Column:
     """True when the stripped text is a finite decimal number."""
-    return strip_unicode_space(text).rlike(NUMBER_PATTERN)
+    return number_text(text) != F.lit("")
 
 
 def _truncated(text: Column, integral_type: str) -> Column:
-    t = strip_unicode_space(text)
-    integer_part = F.regexp_extract(t, r"^([+-]?[0-9]*)", 1)
+    n = number_text(text)
+    integer_part = F.substring_index(n, ".", 1)
+    has_exponent = F.lower(n).contains("e")
     return (
-        F.when(t.rlike(_INTEGER), t.try_cast(integral_type))
-        .when(
-            t.rlike(_FIXED_POINT),
-            F.when(integer_part.rlike("[0-9]"), integer_part.try_cast(integral_type)).otherwise(
-                F.lit(0).cast(integral_type)
-            ),
-        )
-        .when(t.rlike(_EXPONENT), t.try_cast("decimal(38,6)").try_cast(integral_type))
+        F.when(n == F.lit(""), F.lit(None).cast(integral_type))
+        .when(has_exponent, n.try_cast("decimal(38,6)").try_cast(integral_type))
+        .when(integer_part.isin("", "+", "-"), F.lit(0).cast(integral_type))
+        .otherwise(integer_part.try_cast(integral_type))
     )
 
 
+def _edges_are_digits(text: Column) -> Column:
+    """The text starts with a digit or sign and ends with a digit."""
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    return last.between("0", "9") & (first.between("0", "9") | first.isin("+", "-"))
+
+
 def parse_truncated_long(text: Column) -> Column:
-    """Numeric text truncated toward zero as bigint; null for non-numbers and overflow."""
-    return _truncated(text, "bigint")
+    """Numeric text truncated toward zero as bigint; null for non-numbers and overflow.
+
+    Plain integers, the usual case, take a regex-free path: with a digit or sign
+    at the start and a digit at the end, Spark's cast accepts exactly the
+    ``[+-]digits`` texts, with the same value.  Everything else goes through the
+    full pattern.  This keeps the parse cheap where the optimizer repeats it,
+    such as in a null filter pushed below the projection that parses.
+    """
+    plain = text.try_cast("bigint")
+    return F.when(_edges_are_digits(text) & plain.isNotNull(), plain).otherwise(_truncated(text, "bigint"))
 
 
 def parse_truncated_decimal(text: Column) -> Column:
@@ -59,6 +79,9 @@ def finite_or_null(value: Column) -> Column:
 
 
 def parse_decimal_double(text: Column) -> Column:
-    """Numeric text as a finite double; null for non-numbers, NaN and infinities."""
-    t = strip_unicode_space(text)
-    return finite_or_null(F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double")))
+    """Numeric text as a finite double; null for non-numbers and values too large for a double.
+
+    The number form admits no NaN, so only overflow to infinity needs a check.
+    """
+    value = F.when(number_text(text) != F.lit(""), number_text(text).try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

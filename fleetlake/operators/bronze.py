@@ -29,10 +29,16 @@ def usable_event_millis(timestamp: Column) -> Column:
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
-    """Parse ``timestamp`` to epoch milliseconds; unusable values become null."""
+    """Parse ``timestamp`` to epoch milliseconds; unusable values become null.
+
+    The text is parsed in one projection and range-checked in the next, so the
+    parse runs once per row instead of once per reference in the check.
+    """
     if "timestamp" not in df.columns:
         raise ValueError("messages have no 'timestamp' column to partition by")
-    return df.withColumn("timestamp", usable_event_millis(F.col("timestamp")))
+    ms = F.col("timestamp")
+    parsed = df.withColumn("timestamp", parse_truncated_long(ms.cast("string")))
+    return parsed.withColumn("timestamp", F.when(epoch_millis_in_range(ms), ms))
 
 
 def drop_invalid_timestamp(df: DataFrame) -> DataFrame:
