@@ -13,9 +13,10 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 UNIGRAM, BPE = 1, 2
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 500_000
+COMPARED_WORDS = 2_000
 
 
 def wire_fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -130,6 +132,7 @@ class PieceCodec:
         )
         self.tokens: dict[str, bytes] = {}
         self.differing: set[str] = set()
+        self.changed: set[str] = set()
         self.bytes = [
             bytes([int(p[3:5], 16)]) if k == BYTE else b"" if k == CONTROL else p.replace(MARK, " ").encode()
             for p, k in zip(model.pieces, model.kinds, strict=True)
@@ -159,34 +162,46 @@ class PieceCodec:
             text, expected = "".join(words)[self.model.dummy_prefix :].replace(MARK, " "), list(chain(*ids))
         return self.library.encode(text) == expected
 
-    def learn(self, words: set[str]) -> None:
-        """Encode words not met before, and note those that the libraries encode differently."""
-        if len(self.tokens) > KEPT_WORDS:
-            self.tokens.clear()
-            self.differing.clear()
-        new = [w for w in words if w not in self.tokens]
+    def learn(self, texts: list[list[str]]) -> None:
+        """Encode words not met before, and note those that the libraries encode
+        differently and those that decoding does not give back."""
+        if len(self.tokens) > KEPT_WORDS:  # frequent words come early, so the first ones are worth keeping
+            self.tokens = dict(islice(self.tokens.items(), KEPT_WORDS // 2))
+        tokens = self.tokens
+        new = list({w for words in texts for w in words if w not in tokens})
         ids = self.backend_ids(new)
-        if new and not self.same_together(new, ids):
-            self.differing |= {w for w, i in zip(new, ids, strict=True) if not self.same_together([w], [i])}
-        self.tokens.update((w, np.array(i, "<i4").tobytes()) for w, i in zip(new, ids, strict=True))
-
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
-        """Each text's tokens as little-endian 32-bit integers, and whether both libraries agree on them.
-
-        A text they disagree on gets the sentencepiece library's tokens.
+        self.changed |= {
+            w for w, i in zip(new, ids, strict=True) if self.raw_text(i) != w.replace(MARK, " ").encode()
+        }
+        for start in range(0, len(new), COMPARED_WORDS):
+            some = slice(start, start + COMPARED_WORDS)
+            if not self.same_together(new[some], ids[some]):
+                pairs = zip(new[some], ids[some], strict=True)
+                self.differing |= {w for w, i in pairs if not self.same_together([w], [i])}
+        tokens.update((w, array("i", i).tobytes()) for w, i in zip(new, ids, strict=True))
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[bool]]:
+        """Each text's tokens as 32-bit integers, whether both libraries
+        agree on them, and whether decoding gives the normalised text back.
+
+        A text the libraries disagree on gets the sentencepiece library's tokens.
         """
         words = [self.words.findall(self.normalised(t)) for t in texts]
-        self.learn(set().union(*words))
+        self.learn(words)
         get = self.tokens.__getitem__
         tokens = [b"".join(map(get, w)) for w in words]
         same = [not self.differing or self.differing.isdisjoint(w) for w in words]
+        back = [not self.changed or self.changed.isdisjoint(w) for w in words]
         for i in (i for i, agreed in enumerate(same) if not agreed):
-            tokens[i] = np.array(self.library.encode(texts[i]), "<i4").tobytes()
-        return tokens, same
+            tokens[i] = array("i", self.library.encode(texts[i])).tobytes()
+        return tokens, same, back
+
+    def raw_text(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.bytes.__getitem__, ids))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a token sequence; bytes that are not UTF-8 become replacement characters."""
-        data = b"".join(map(self.bytes.__getitem__, ids))
+        data = self.raw_text(ids)
         if self.model.dummy_prefix and data.startswith(b" "):
             data = data[1:]
         return data.decode("utf-8", "replace")
@@ -232,13 +247,9 @@ def encoded(text: Column, model: bytes) -> Column:
             lengths = pa.compute.binary_length(batch).fill_null(0).to_numpy()
             for start, stop in groups_of(lengths, 4_000_000):
                 texts = [t or "" for t in batch[start:stop].to_pylist()]
-                tokens, same = pieces.encode(texts)
-                ids = np.frombuffer(b"".join(tokens), "<i4")
+                tokens, same, back = pieces.encode(texts)
+                ids = np.frombuffer(b"".join(tokens), np.int32)
                 ends = np.cumsum([0] + [len(t) // 4 for t in tokens])
-                back = [
-                    pieces.decode(ids[a:b].tolist()) == pieces.normalised(t)[pieces.model.dummy_prefix :].replace(MARK, " ")
-                    for t, a, b in zip(texts, ends[:-1], ends[1:], strict=True)
-                ]
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
                 parts.append(
                     pa.StructArray.from_arrays(
