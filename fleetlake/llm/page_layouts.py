@@ -124,7 +124,7 @@ def page(seed: int) -> str:
     below = [make(r) for make, chance in [(related, 0.25), (comments, 0.35), (sidebar, 0.3), (advert, 0.2), (form, 0.15), (notice, 0.15)] if r.random() < chance]
     r.shuffle(above)
     r.shuffle(below)
-    middle = article(r)
+    middle = article(r) if r.random() < 0.95 else ""
     for _ in range(r.choice([0, 0, 1, 2])):
         inside = above.pop() if above and r.random() < 0.3 else ""
         after = below.pop(0) if below and r.random() < 0.5 else ""
