@@ -30,12 +30,18 @@ def last_non_null(value: Column, order: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), order))
 
 
-def last_state(df: DataFrame, states: dict[str, str], key: str = "vin", time_name: str = "last_reported_timestamp") -> DataFrame:
-    """Per key: greatest ``ts_utc`` and the last non-null value of each state column."""
+def last_state(
+    df: DataFrame,
+    states: dict[str, str],
+    key: str = "vin",
+    time_name: str = "last_reported_timestamp",
+    extra: tuple[Column, ...] = (),
+) -> DataFrame:
+    """Per key: greatest ``ts_utc``, the last non-null value of each state column, ``extra`` aggregates."""
     order = newest_order(df)
     aggs = [F.max("ts_utc").alias(time_name)]
     aggs += [last_non_null(F.col(src), order).alias(dst) for src, dst in states.items()]
-    return df.groupBy(key).agg(*aggs)
+    return df.groupBy(key).agg(*aggs, *extra)
 
 
 def vehicle_last_state(silver: DataFrame) -> DataFrame:
@@ -43,6 +49,22 @@ def vehicle_last_state(silver: DataFrame) -> DataFrame:
     return last_state(silver, STATE_COLUMNS)
 
 
+def hourly_states(silver: DataFrame) -> DataFrame:
+    """What each hour's rows alone say about each vehicle: its newest event time and,
+    per state column, the last known value with the time and number of its row."""
+    known = [
+        F.max(F.when(F.col(src).isNotNull(), F.struct("ts_utc", "ingest_seq", F.col(src).alias("value")))).alias(dst)
+        for src, dst in STATE_COLUMNS.items()
+    ]
+    return silver.groupBy("date", "hour", "vin").agg(F.max("ts_utc").alias("last_reported_timestamp"), *known)
+
+
+def combined_states(hourly: DataFrame) -> DataFrame:
+    """Gold from the hourly states, equal to ``vehicle_last_state`` over all their rows."""
+    known = [F.max(dst)["value"].alias(dst) for dst in STATE_COLUMNS.values()]
+    return hourly.groupBy("vin").agg(F.max("last_reported_timestamp").alias("last_reported_timestamp"), *known)
+
+
 def last_seatbelt_state(silver: DataFrame) -> DataFrame:
     """Per VIN: newest event time and last known driver seat-belt state."""
     return last_state(

@@ -134,6 +134,10 @@ class LakePaths:
     def report(self) -> str:
         return f"{self.root}/reports/top_fastest_per_hour"
 
+    @property
+    def hourly_report(self) -> str:
+        return f"{self.root}/reports/top_speeds_by_hour"
+
     @property
     def violations(self) -> str:
         return f"{self.root}/reports/sql_injection"

@@ -9,8 +9,10 @@ files nor one giant task result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("date", "hour")
+LANDING = "landing"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -39,6 +41,18 @@ def append_bronze(df: DataFrame, path: str) -> None:
     _partitioned_writer(df).mode("append").parquet(path)
 
 
+def write_landing(df: DataFrame, path: str, landing: int) -> None:
+    """Write one landing of Bronze into sub-partitions of its own.
+
+    Writing the same landing again replaces it, so a job repeated after a stop
+    neither loses nor repeats rows.  All writes to such a table must be landings.
+    """
+    _require_partitions(df)
+    numbered = df.withColumn(LANDING, F.lit(landing).cast("bigint")).hint("rebalance", *PARTITION_COLUMNS)
+    writer = numbered.write.partitionBy(*PARTITION_COLUMNS, LANDING).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def write_silver(df: DataFrame, path: str) -> None:
     """Write Silver partitioned by date and hour, replacing only partitions present in ``df``.
 

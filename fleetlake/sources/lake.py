@@ -8,9 +8,11 @@ an int.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.schema import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_FILTERED_SCHEMA, SILVER_SCHEMA
+from fleetlake.sinks.lake import LANDING
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -22,6 +24,12 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, BRONZE_SCHEMA)
 
 
+def read_landing(spark: SparkSession, path: str, landing: int) -> DataFrame:
+    """The Bronze rows of one landing."""
+    schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField(LANDING, T.LongType())])
+    return read_partitioned(spark, path, schema).where(F.col(LANDING) == landing).drop(LANDING)
+
+
 def read_silver(spark: SparkSession, path: str, speed_filter: bool = False) -> DataFrame:
     return read_partitioned(spark, path, SILVER_FILTERED_SCHEMA if speed_filter else SILVER_SCHEMA)
 

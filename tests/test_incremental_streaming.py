@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators.bronze import land_bronze
@@ -9,7 +10,15 @@ from fleetlake.operators.cleaning import build_silver
 from fleetlake.operators.ranking import top_speeds_per_hour
 from fleetlake.operators.running import running_max_before
 from fleetlake.operators.state import vehicle_last_state
-from fleetlake.plans.incremental import after_mark, missed_by_mark, read_report_table, upsert_state
+from fleetlake.plans import incremental
+from fleetlake.plans.incremental import (
+    after_mark,
+    ingest_after_mark,
+    missed_by_mark,
+    read_mark,
+    read_report_table,
+    upsert_state,
+)
 from fleetlake.plans.layers import LakePaths
 from fleetlake.plans.replay import replay
 from fleetlake.sources.lake import read_gold, read_silver
@@ -60,10 +69,9 @@ def test_running_max_crosses_blocks(spark):
 
 def test_upsert_with_everything_touched_is_recompute(spark):
     silver = build_silver(land_bronze(_feed(spark)))
-    touched = silver.select("vin").distinct()
     stale = vehicle_last_state(silver).withColumn("wipers_state", F.lit(None).cast("boolean"))
     extra = stale.limit(1).withColumn("vin", F.lit("RETIRED"))
-    merged = upsert_state(silver, touched, stale.unionByName(extra))
+    merged = upsert_state(silver, F.lit(True), stale.unionByName(extra))
     assert _rows(merged) == _rows(vehicle_last_state(silver).unionByName(extra))
 
 
@@ -80,7 +88,7 @@ def test_replay_matches_full_refresh_and_resumes(spark, scratch_dir):
     assert last.gold_rows == vehicle_last_state(silver).count()
     assert last.report_rows == top_speeds_per_hour(silver).count()
     assert _rows(read_silver(spark, lake.silver)) == _rows(silver)
-    assert _rows(read_gold(spark, last.gold_path)) == _rows(vehicle_last_state(silver))
+    assert _rows(read_gold(spark, lake.gold)) == _rows(vehicle_last_state(silver))
 
 
 def test_stream_matches_batch_across_restart(spark, scratch_dir):
@@ -93,4 +101,56 @@ def test_stream_matches_batch_across_restart(spark, scratch_dir):
     silver = build_silver(land_bronze(feed))
     assert _rows(read_silver(spark, lake.silver)) == _rows(silver)
     assert _rows(read_gold(spark, lake.gold)) == _rows(vehicle_last_state(silver))
-    assert _rows(read_report_table(spark, job.report_path)) == _rows(top_speeds_per_hour(silver))
+    assert _rows(read_report_table(spark, lake.hourly_report)) == _rows(top_speeds_per_hour(silver))
+
+
+def test_a_null_speed_replaces_an_hours_only_speed(spark, scratch_dir):
+    lake = LakePaths(f"{scratch_dir}/lake")
+    first = [message(0, velocity=50.0, batch=1), message(1, vin="OTHER", ts=str(T0 + 5 * HOUR), batch=1)]
+    replay(spark, messages(spark, first), lake)
+    assert read_report_table(spark, lake.hourly_report).count() == 2
+    progress = replay(spark, messages(spark, [*first, message(0, velocity=None, batch=2)]), lake)
+    assert [r.vin for r in read_report_table(spark, lake.hourly_report).collect()] == ["OTHER"]
+    assert [r.report_rows for r in progress.orderBy("batch_id").collect()] == [2, 1]
+
+
+@pytest.mark.parametrize("broken", ["refresh_silver_partitions", "refresh_state", "refresh_report_hours"])
+def test_a_step_that_failed_midway_can_run_again(spark, scratch_dir, monkeypatch, broken):
+    feed = _feed(spark)
+    lake = LakePaths(f"{scratch_dir}/lake")
+    replay(spark, feed.where("batch_id < 3"), lake)
+    whole = getattr(incremental, broken)
+
+    def stops_afterwards(*args):
+        whole(*args)
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(incremental, broken, stops_afterwards)
+        replay(spark, feed, lake)
+    last = replay(spark, feed, lake).orderBy(F.desc("batch_id")).first()
+    silver = build_silver(land_bronze(feed))
+    assert last.bronze_rows == land_bronze(feed).count()
+    assert _rows(read_silver(spark, lake.silver)) == _rows(silver)
+    assert _rows(read_gold(spark, lake.gold)) == _rows(vehicle_last_state(silver))
+    assert _rows(read_report_table(spark, lake.hourly_report)) == _rows(top_speeds_per_hour(silver))
+
+
+def test_second_mark_run_returns_only_the_rows_it_took(spark, scratch_dir):
+    lake = LakePaths(f"{scratch_dir}/lake")
+    rows = [message(i, ts=str(T0 + i * HOUR)) for i in range(5)]
+    assert ingest_after_mark(spark, messages(spark, rows[:3]), lake, None).count() == 3
+    mark = read_mark(spark, lake)
+    taken = ingest_after_mark(spark, messages(spark, rows), lake, mark, dt.timedelta(0), landing=1)
+    assert sorted(r.timestamp for r in taken.collect()) == [T0 + 3 * HOUR, T0 + 4 * HOUR]
+    ingest_after_mark(spark, messages(spark, rows[:1]), lake, read_mark(spark, lake), landing=2)
+    assert read_mark(spark, lake) == mark + dt.timedelta(hours=2)
+
+
+def test_only_touched_partitions_are_read(spark, scratch_dir):
+    lake = LakePaths(f"{scratch_dir}/lake")
+    incremental.apply_batch(spark, _feed(spark), lake, 0)
+    touched = incremental.touched_hours(read_silver(spark, lake.silver).where("hour = 3"))
+    rows = incremental.in_hours(read_silver(spark, lake.silver), touched)
+    assert "dynamicpruning" in rows._jdf.queryExecution().toString()
+    assert {r.hour for r in rows.collect()} == {3}
