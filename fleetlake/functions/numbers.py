@@ -5,11 +5,9 @@ number: optional sign, digits, optional fraction, optional exponent (``12``,
 ``-3.5``, ``.5``, ``1.74e12``).  Anything else, including ``NaN``, ``inf``,
 ``0x10`` or ``1D``, is not a number.
 
-Integral results are truncated toward zero.  Without an exponent the integer
-digits are taken from the text itself, so ``1740832454216.999`` gives exactly
-``1740832454216``; a value in exponent form goes through a ``decimal(38,6)``
-cast, which is exact unless more than six fractional digits remain after the
-exponent is applied.
+Integral results are truncated toward zero.  They are taken from the digits of
+the text, also in exponent form, so ``1740832454216.999`` and
+``1.740832454216999e12`` both give exactly ``1740832454216``.
 """
 
 from pyspark.sql import Column
@@ -37,16 +35,29 @@ def is_number_text(text: Column) -> Column:
     return number_text(text) != F.lit("")
 
 
+# More digits than any finite double has before its decimal point.
+MOST_DIGITS = 310
+
+
+def truncated_digits(number: Column) -> Column:
+    """The digits before the decimal point of a number text, with its sign, exponent applied."""
+    plain = F.lower(number)
+    sign = F.when(plain.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.ltrim(F.substring_index(plain, "e", 1), F.lit("+-"))
+    whole = F.substring_index(mantissa, ".", 1)
+    digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    power = F.when(plain.contains("e"), F.substring_index(plain, "e", -1).try_cast("int")).otherwise(F.lit(0))
+    # Zeros in front would count as digits of a large number.
+    zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
+    size = F.length(whole) + power - zeros
+    kept = F.substring(digits, zeros + 1, F.greatest(size, F.lit(0)))
+    shifted = F.rpad(kept, F.greatest(F.least(size, F.lit(MOST_DIGITS)), F.lit(0)), "0")
+    return F.concat(sign, F.when((size <= 0) | (zeros == F.length(digits)), F.lit("0")).otherwise(shifted))
+
+
 def _truncated(text: Column, integral_type: str) -> Column:
     n = number_text(text)
-    integer_part = F.substring_index(n, ".", 1)
-    has_exponent = F.lower(n).contains("e")
-    return (
-        F.when(n == F.lit(""), F.lit(None).cast(integral_type))
-        .when(has_exponent, n.try_cast("decimal(38,6)").try_cast(integral_type))
-        .when(integer_part.isin("", "+", "-"), F.lit(0).cast(integral_type))
-        .otherwise(integer_part.try_cast(integral_type))
-    )
+    return F.when(n != F.lit(""), truncated_digits(n).try_cast(integral_type))
 
 
 def _edges_are_digits(text: Column) -> Column:
@@ -68,9 +79,15 @@ def parse_truncated_long(text: Column) -> Column:
     return F.when(_edges_are_digits(text) & plain.isNotNull(), plain).otherwise(_truncated(text, "bigint"))
 
 
-def parse_truncated_decimal(text: Column) -> Column:
-    """Numeric text truncated toward zero as decimal(38,0), for ordering values of any size."""
-    return _truncated(text, "decimal(38,0)")
+def order_key(text: Column) -> Column:
+    """A value that orders numeric texts by size, truncated toward zero; null for non-numbers.
+
+    The double orders numbers of any finite size, and the decimal tells apart
+    those of up to 38 digits that round to the same double.
+    """
+    exact = _truncated(text, "decimal(38,0)")
+    size = F.coalesce(exact.cast("double"), parse_decimal_double(text))
+    return F.when(size.isNotNull(), F.struct(size.alias("size"), exact.alias("exact")))
 
 
 def finite_or_null(value: Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.numbers import parse_truncated_decimal
+from fleetlake.functions.numbers import order_key
 
 CHUNK_BITS = 16
 
@@ -84,25 +84,5 @@ def batch_order(messages: DataFrame) -> DataFrame:
     Times follow the lenient number rule, truncated to whole milliseconds, with
     no range limit.
     """
-    value = parse_truncated_decimal(F.col("timestamp").cast("string"))
+    value = order_key(F.col("timestamp").cast("string"))
     return sequence_order(messages, "batch_id", "ingest_seq", value)
-
-
-def _any_step(kept: Column, n: Column, rises: bool) -> Column:
-    """True when some neighbour pair of the array rises (or falls)."""
-    positions = F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1)))
-
-    def step(i: Column) -> Column:
-        after, before = F.element_at(kept, i + 1), F.element_at(kept, i)
-        moved = after > before if rises else after < before
-        return F.when(n > 1, moved).otherwise(F.lit(False))
-
-    return F.exists(positions, step)
-
-
-def array_order(values: Column) -> tuple[Column, Column]:
-    """``n_times`` and ``order_label`` of an array of values in array order; nulls skipped."""
-    kept = F.filter(values, lambda v: v.isNotNull())
-    n = F.size(kept)
-    label = order_label(_any_step(kept, n, True), _any_step(kept, n, False), n)
-    return n.cast("bigint"), label

@@ -13,6 +13,7 @@ rule text as the caller gave it, without the flags added for matching.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ DEFAULT_PATTERN = (
 )
 MATCH_FLAGS = "(?iU)"
 
-# Rule tables are configuration; a scan refuses more rules than this.
-MAX_RULES = 10_000
+# Rules matched in one pass over the table; more take further passes, so that the
+# generated expressions stay small.
+RULES_PER_PASS = 200
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,9 @@ def scan(df: DataFrame, rules: list[ScanRule], extra: tuple[str, ...] = ()) -> D
     Raises ``ValueError`` when a rule names a column the table lacks.
     """
     _require_columns(df, rules)
+    if len(rules) > RULES_PER_PASS:
+        passes = [scan(df, rules[i : i + RULES_PER_PASS], extra) for i in range(0, len(rules), RULES_PER_PASS)]
+        return reduce(DataFrame.unionAll, passes)
     hits = []
     for rule in rules:
         for name in rule.columns:
@@ -92,7 +97,4 @@ def detect_sql_injection(
 def rules_from_table(rule_rows: DataFrame) -> list[ScanRule]:
     """The enabled rules of a rule table (``rule_id, pattern, columns, enabled``)."""
     enabled = rule_rows.where(F.col("enabled")).select("rule_id", "pattern", "columns")
-    rows = enabled.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} enabled scan rules")
-    return [ScanRule(int(r.rule_id), r.pattern, tuple(r.columns or ())) for r in rows]
+    return [ScanRule(int(r.rule_id), r.pattern, tuple(r.columns or ())) for r in enabled.orderBy("rule_id").collect()]

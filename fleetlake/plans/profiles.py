@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,19 +119,21 @@ def profile_gold_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiling.state_counts(gold, ["front_left_door_state", "wipers_state"])
 
 
-def velocity_outlier_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first three Bronze messages faster than 300."""
-    return profiling.first_above(bronze_frame(spark, tables_dir), "velocity", 300.0, 3)
+def velocity_outlier_rows(spark: SparkSession, tables_dir: str, threshold: float = 300.0, n: int = 3) -> DataFrame:
+    """The first ``n`` Bronze messages faster than the threshold."""
+    return profiling.first_above(bronze_frame(spark, tables_dir), "velocity", threshold, n)
 
 
-def sample_seeded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A repeatable sample of 50,000 Bronze messages with seed 42."""
-    return sampling.sample_exact(bronze_frame(spark, tables_dir), 50_000, 42)
+def sample_seeded(spark: SparkSession, tables_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """A repeatable sample of ``n`` Bronze messages."""
+    return sampling.sample_exact(bronze_frame(spark, tables_dir), n, seed)
 
 
-def drop_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver rows without a missing VIN or speed."""
-    return silver_frame(spark, tables_dir).dropna(how="any", subset=["vin", "velocity"])
+def drop_null_rows(
+    spark: SparkSession, tables_dir: str, how: str = "any", subset: Sequence[str] = ("vin", "velocity")
+) -> DataFrame:
+    """Silver rows left after dropping those with any, or only with all, of some columns missing."""
+    return silver_frame(spark, tables_dir).dropna(how=how, subset=list(subset))
 
 
 def constant_speed_vins(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,6 +93,12 @@ report AS (
 )"""
 
 BRONZE_ROWS = f"WITH {BRONZE_CTE} SELECT * FROM bronze"
+BRONZE_AFTER_MIDDLE_DAY = f"""WITH {BRONZE_CTE},
+middle AS (
+  SELECT CAST(floor(quantile_cont(day, 0.5)) AS BIGINT) AS day
+  FROM (SELECT DISTINCT CAST(date_diff('day', DATE '1970-01-01', CAST(ts_utc AS DATE)) AS DOUBLE) AS day FROM bronze)
+)
+SELECT bronze.* FROM bronze, middle WHERE timestamp > (day * 24 - 1) * 3600000"""
 SILVER_ROWS = f"WITH {SILVER_CTE} SELECT * FROM silver"
 SILVER_FILTERED_ROWS = f"WITH {SILVER_FILTERED_CTE} SELECT * FROM silver"
 VEHICLE_LAST_STATE = f"WITH {SILVER_CTE}, {GOLD_CTE} SELECT * FROM gold"

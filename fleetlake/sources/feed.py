@@ -1,122 +1,180 @@
 """Raw feed responses to message rows.
 
-A response body is parsed once into a VARIANT, which keeps every JSON value's
-type and exact number text.  Only bodies of responses with status 200 whose
-text is a complete JSON array are read; every other response is set aside with
-its reason.  Each array element becomes one candidate message, numbered
+Only bodies of responses with status 200 that are one complete JSON array, with
+nothing but white space around it, are read; every other response is set aside with
+its reason.  Bodies are parsed by Python's strict JSON reader, a response at a time,
+since Spark's own functions accept text after the array and refuse repeated keys
+and very long bodies.  Each array element becomes one candidate message, numbered
 ``response_id * 2^32 + position`` in arrival order.
 
-Field rules: text fields keep their text (a bare number gives its digits),
+Field rules: text fields keep their text (a bare number gives its digits as sent),
 ``timestamp`` keeps the number or text as sent, ``velocity`` is a number or
-numeric text (anything else is null), ``wipersState`` is boolean, positions are
-numbers, absent keys are null and unknown keys are ignored.
+numeric text (anything else is null), ``wipersState`` is true or false, positions
+are numbers, absent keys are null and unknown keys are ignored.  Of repeated keys
+the last counts.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+from math import isfinite
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fleetlake.functions.numbers import parse_decimal_double, parse_truncated_decimal
-from fleetlake.operators.order import array_order
+from fleetlake.functions.numbers import order_key, parse_decimal_double
+from fleetlake.operators.order import sequence_order
 from fleetlake.schema import FEED_FIELDS, MESSAGE_COLUMNS
 
 POSITION_BITS = 32
+ROWS_PER_BATCH = 10_000
+KINDS = ("null", "number", "string", "boolean")
+
+
+class NumberText(str):
+    """A JSON number by its text as sent."""
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
 
-TEXT_FIELDS = ("vin", "timestamp", "manufacturer", "model", "gearPosition",
-               "frontLeftDoorState", "driverSeatbeltState")
-DOUBLE_FIELDS = ("latitude", "longitude")
-BOOLEAN_FIELDS = ("wipersState",)
+def load_json(body: str):
+    """The value of a complete JSON text; raises ``ValueError`` for anything else."""
+    try:
+        return json.loads(body, parse_int=NumberText, parse_float=NumberText, parse_constant=_no_constant)
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
 
 
-def _starts_array(body: Column) -> Column:
-    return F.ltrim(body).startswith("[")
+def body_fault(body: Column) -> Column:
+    """Why a body is not a complete JSON array, or null when it is."""
 
+    def fault(text: str | None) -> str | None:
+        try:
+            return None if text is None or isinstance(load_json(text), list) else "not_an_array"
+        except ValueError:
+            return "invalid_json"
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    body = F.col("body")
-    value = F.try_parse_json(body)
-    elements = F.when(_starts_array(body), F.try_variant_get(value, "$", "array<variant>"))
-    return responses.withColumn("_elements", elements)
+    @F.arrow_udf(T.StringType())
+    def faults(bodies: pa.Array) -> pa.Array:
+        return pa.array([fault(text.as_py()) for text in bodies], pa.string())
 
+    return faults(body)
 
-def rejection_reason(responses: DataFrame) -> Column:
+
+def rejection_reason() -> Column:
     """Why a response yields no messages, or null when its body is read."""
     status, body = F.col("http_status"), F.col("body")
     return (
         F.when(status.isNull(), F.lit("timeout"))
         .when(status != 200, F.lit("http_error"))
         .when(body.isNull(), F.lit("empty_body"))
-        .when(~_starts_array(body), F.lit("not_an_array"))
-        .when(F.col("_elements").isNull(), F.lit("invalid_json"))
+        .otherwise(body_fault(F.when(status == 200, body)))
     )
 
 
 def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(readable, rejected)``: readable responses with parsed ``_elements``, rejected ones with ``reason``."""
-    parsed = _parsed(responses)
-    tagged = parsed.withColumn("reason", rejection_reason(parsed))
-    readable = tagged.where(F.col("reason").isNull()).drop("reason")
+    """``(readable, rejected)``: responses whose body is an array, and the others with their ``reason``."""
+    tagged = responses.withColumn("reason", rejection_reason())
+    readable = tagged.where(F.col("reason").isNull()).select("response_id", "body")
     rejected = tagged.where(F.col("reason").isNotNull()).select(
         "response_id", "requested_at", "http_status", "content_type", "reason"
     )
     return readable, rejected
 
 
-def _field(element: Column, name: str) -> Column:
-    path = f"$.{name}"
-    if name == "velocity":
-        return parse_decimal_double(F.try_variant_get(element, path, "string"))
-    if name in DOUBLE_FIELDS:
-        return F.try_variant_get(element, path, "double")
-    if name in BOOLEAN_FIELDS:
-        return F.try_variant_get(element, path, "boolean")
-    return F.try_variant_get(element, path, "string")
+def field_value(value, dtype: T.DataType):
+    """A JSON value as a field of the given type, or null where it is of another kind."""
+    if isinstance(dtype, T.BooleanType):
+        return value if isinstance(value, bool) else None
+    if isinstance(dtype, T.DoubleType):
+        number = float(value) if isinstance(value, NumberText) else None
+        return number if number is not None and isfinite(number) else None
+    return str(value) if isinstance(value, str) else json.dumps(value) if isinstance(value, bool) else None
+
+
+ARROW_TYPES = {T.StringType: pa.string(), T.DoubleType: pa.float64(), T.BooleanType: pa.bool_()}
+# A speed may be quoted, so it stays text until Spark parses it.
+ELEMENT_FIELDS = [(name, T.StringType() if name == "velocity" else dtype) for name, dtype in FEED_FIELDS]
+ELEMENT_SCHEMA = T.StructType(
+    [T.StructField("response_id", T.LongType()), T.StructField("position", T.LongType())]
+    + [T.StructField(name, dtype) for name, dtype in ELEMENT_FIELDS]
+)
+
+
+def elements(readable: DataFrame) -> DataFrame:
+    """One row per array element: ``response_id``, ``position`` and the known fields as sent."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ELEMENT_SCHEMA.fieldNames()
+        for batch in batches:
+            for response_id, body in zip(batch["response_id"].to_pylist(), batch["body"], strict=True):
+                found = load_json(body.as_py())
+                for start in range(0, len(found), ROWS_PER_BATCH):
+                    some = [e if isinstance(e, dict) else {} for e in found[start : start + ROWS_PER_BATCH]]
+                    columns = [pa.array([response_id] * len(some), pa.int64()), pa.array(range(start, start + len(some)), pa.int64())]
+                    for name, dtype in ELEMENT_FIELDS:
+                        columns.append(pa.array([field_value(e.get(name), dtype) for e in some], ARROW_TYPES[type(dtype)]))
+                    yield pa.RecordBatch.from_arrays(columns, names)
+
+    return readable.select("response_id", "body").mapInArrow(parse, ELEMENT_SCHEMA)
+
+
+def messages_from_elements(parsed: DataFrame, ingest_seq: Column) -> DataFrame:
+    """Raw message rows, in the column layout of the polled feed, with the given arrival numbers."""
+    return parsed.withColumn("velocity", parse_decimal_double(F.col("velocity"))).select(
+        ingest_seq.cast("bigint").alias("ingest_seq"), F.col("response_id").alias("batch_id"), *MESSAGE_COLUMNS
+    )
 
 
 def messages_from_responses(readable: DataFrame) -> DataFrame:
-    """One raw message row per array element, in the column layout of the polled feed."""
-    exploded = readable.select(
-        "response_id", F.posexplode(F.col("_elements")).alias("_pos", "_e")
+    """One raw message row per array element."""
+    return messages_from_elements(
+        elements(readable), F.shiftleft(F.col("response_id"), POSITION_BITS) + F.col("position")
     )
-    seq = F.shiftleft(F.col("response_id"), POSITION_BITS) + F.col("_pos")
-    return exploded.select(
-        seq.cast("bigint").alias("ingest_seq"),
-        F.col("response_id").cast("bigint").alias("batch_id"),
-        *[_field(F.col("_e"), name).cast(dtype).alias(name) for name, dtype in FEED_FIELDS],
-    ).select("ingest_seq", "batch_id", *MESSAGE_COLUMNS)
 
 
 def response_order(readable: DataFrame) -> DataFrame:
     """Per readable response: ``n_times`` and ``order_label`` of its event times in array order."""
-    times = F.transform(
-        F.col("_elements"),
-        lambda e: parse_truncated_decimal(F.try_variant_get(e, "$.timestamp", "string")),
-    )
-    n, label = array_order(times)
-    return readable.select("response_id", n.alias("n_times"), label.alias("order_label"))
+    times = elements(readable).select("response_id", "position", order_key(F.col("timestamp")).alias("time"))
+    # An empty array has no element, but its response is reported too.
+    starts = readable.select("response_id", F.lit(-1).cast("bigint").alias("position"))
+    return sequence_order(times.unionByName(starts, allowMissingColumns=True), "response_id", "position", F.col("time"))
 
 
-def _kind(value: Column) -> Column:
-    type_name = F.schema_of_variant(value)
-    return (
-        F.when(F.is_variant_null(value), F.lit("null"))
-        .when(type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"), F.lit("number"))
-        .when(type_name.startswith("DECIMAL"), F.lit("number"))
-        .when(type_name == "STRING", F.lit("string"))
-        .when(type_name == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("other"))
-    )
+def _kind(value) -> str:
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, NumberText):
+        return "number"
+    return "string" if isinstance(value, str) else "other"
 
 
 def field_census(readable: DataFrame) -> DataFrame:
     """Per key found in any element object: how many elements carry it and as which JSON type."""
-    elements = readable.select(F.explode(F.col("_elements")).alias("_e"))
-    entries = elements.select(
-        F.explode(F.try_variant_get(F.col("_e"), "$", "map<string,variant>")).alias("field", "_v")
-    )
-    kinds = entries.select("field", _kind(F.col("_v")).alias("_kind"))
-    return kinds.groupBy("field").agg(
-        F.count(F.lit(1)).alias("objects"),
-        *[F.count_if(F.col("_kind") == k).alias(f"as_{k}") for k in ("null", "number", "string", "boolean")],
-    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(
+                (name, _kind(value))
+                for body in batch["body"]
+                for element in load_json(body.as_py())
+                if isinstance(element, dict)
+                for name, value in element.items()
+            )
+            fields, kinds = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(fields, pa.string()), pa.array(kinds, pa.string()), pa.array(found.values(), pa.int64())],
+                ["field", "kind", "n"],
+            )
+
+    counts = readable.select("body").mapInArrow(count, "field string, kind string, n bigint")
+    of_kind = [F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).alias(f"as_{k}") for k in KINDS]
+    return counts.groupBy("field").agg(F.sum("n").alias("objects"), *of_kind)

@@ -46,9 +46,9 @@ def read_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def read_feed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw response bodies of feed requests."""
-    df = spark.read.parquet(table_path(tables_dir, "feed_responses"))
+def read_feed_responses(spark: SparkSession, tables_dir: str, name: str = "feed_responses") -> DataFrame:
+    """Raw response bodies of feed requests, from the table ``name``."""
+    df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(
         F.col("response_id").cast("bigint"),
         F.col("requested_amount").cast("int"),

@@ -2,10 +2,16 @@
 
 import json
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import AnalysisException
 
+from fleetlake.plans.feed import land_feed_responses, land_polls, poll_outcomes, read_poll_log
+from fleetlake.plans.layers import LakePaths
 from fleetlake.sources import feed
+from fleetlake.sources.lake import read_bronze
+from fleetlake.sources.stream import read_response_stream
 from fleetlake.sources.tables import read_feed_responses
+from fleetlake.streaming.lake_stream import land_response_stream
 
 SCHEMA = "response_id bigint, requested_amount int, requested_at timestamp, http_status int, content_type string, body string"
 
@@ -87,3 +93,67 @@ def test_census_and_messages_match_python(spark, small_tables):
            for r in feed.field_census(readable).collect()}
     assert got == _python_census(bodies)
     assert feed.messages_from_responses(readable).count() == sum(len(b) for b in bodies)
+
+
+def test_only_complete_arrays_are_read(spark):
+    # Response bodies made up for the test.
+    bodies = {
+        1: '\n\t [{"vin": "A"}] \r\n', 2: '[{"vin": "A", "vin": "B"}]', 3: "[] trailing", 4: "[1][2]", 5: '[{"vin": "A"}',
+        6: "[NaN]", 7: '"text"', 8: "", 9: '[1, null, {"vin": 3.0, "wipersState": 1, "latitude": "1.5", "longitude": 2}]',
+    }
+    readable, rejected = feed.split_responses(_responses(spark, [(i, 200, b) for i, b in bodies.items()]))
+    assert {r.response_id: r.reason for r in rejected.collect()} == {
+        3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "invalid_json", 7: "not_an_array", 8: "invalid_json",
+    }
+    found = feed.messages_from_responses(readable).orderBy("ingest_seq").collect()
+    assert [(m.batch_id, m.vin) for m in found] == [(1, "A"), (2, "B"), (9, None), (9, None), (9, "3.0")]
+    assert (found[-1].wipersState, found[-1].latitude, found[-1].longitude) == (None, None, 2.0)
+
+
+def test_long_responses_are_labelled_in_one_pass(spark):
+    times = [{"timestamp": 1740787200000 + i} for i in range(50_000)]
+    bodies = [json.dumps(times), json.dumps([*times, {"timestamp": "1.5e3"}])]
+    readable, rejected = feed.split_responses(_responses(spark, [(i, 200, b) for i, b in enumerate(bodies)]))
+    assert rejected.isEmpty()
+    got = {r.response_id: (r.n_times, r.order_label) for r in feed.response_order(readable).collect()}
+    assert got == {0: (50_000, "sorted_asc"), 1: (50_001, "UNSORTED")}
+
+
+def test_polls_are_numbered_on_over_several_runs(spark, scratch_dir):
+    # Polls made up for the test.
+    at = 1740787200000
+    one, two = {"vin": "A", "timestamp": at}, {"vin": "B", "timestamp": at}
+    bodies = [(3, 200, [one, "x", two]), (5, 500, None), (6, 200, []), (9, 200, [one, two, {"vin": "C", "timestamp": at}]), (12, 200, [one])]
+    polls = _responses(spark, [(i, s, None if b is None else json.dumps(b)) for i, s, b in bodies])
+    once, twice = LakePaths(f"{scratch_dir}/once"), LakePaths(f"{scratch_dir}/twice")
+    land_polls(spark, polls, once)
+    for part in (polls.where("response_id < 7"), polls, polls):
+        land_polls(spark, part, twice)
+    for lake in (once, twice):
+        assert sorted((r.ingest_seq, r.batch_id, r.vin) for r in read_bronze(spark, lake.bronze).collect()) == [
+            (0, 3, "A"), (2, 3, "B"), (3, 9, "A"), (4, 9, "B"), (5, 9, "C"), (6, 12, "A"),
+        ]
+    outcomes = poll_outcomes(polls, read_poll_log(spark, twice), read_bronze(spark, twice.bronze))
+    assert sorted(tuple(r) for r in outcomes.collect()) == [
+        (3, "ok", 3, 1, 0, 2), (5, "http_error", 0, 0, 0, 0), (6, "ok", 0, 0, 0, 0), (9, "ok", 3, 0, 2, 1), (12, "ok", 1, 0, 1, 0),
+    ]
+
+
+def test_rejections_are_kept_and_a_full_target_is_refused(spark, scratch_dir):
+    lake = LakePaths(f"{scratch_dir}/lake")
+    land_feed_responses(_responses(spark, [(1, 200, '[{"timestamp": 1}]'), (2, None, None)]), lake)
+    with pytest.raises(AnalysisException):
+        land_feed_responses(_responses(spark, [(3, 500, "")]), lake)
+    land_feed_responses(_responses(spark, [(4, 500, "")]).repartition(1), lake, mode="append")
+    assert sorted(r.response_id for r in spark.read.parquet(f"{lake.root}/rejected_responses").collect()) == [2, 4]
+
+
+def test_response_stream_lands_everything_once_across_a_restart(spark, scratch_dir):
+    lake, landing = LakePaths(f"{scratch_dir}/lake"), f"{scratch_dir}/landing"
+    for i in (1, 2):
+        rows = [(i, 200, json.dumps([{"vin": f"V{i}", "timestamp": 1740787200000}])), (10 + i, None, None)]
+        _responses(spark, rows).write.mode("append").parquet(landing)
+        for query in land_response_stream(read_response_stream(spark, landing, 1), lake, f"{scratch_dir}/checkpoint"):
+            query.awaitTermination()
+    assert sorted(r.vin for r in read_bronze(spark, lake.bronze).collect()) == ["V1", "V2"]
+    assert spark.read.parquet(f"{lake.root}/rejected_responses").count() == 2

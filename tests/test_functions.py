@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fleetlake.functions.numbers import parse_decimal_double, parse_truncated_long
+from fleetlake.functions.numbers import order_key, parse_decimal_double, parse_truncated_long
 from fleetlake.functions.text import strip_unicode_space
 from fleetlake.functions.time import hour_label, hour_start, millis_to_date_text, millis_to_hour
 from fleetlake.operators.bronze import usable_event_millis
@@ -56,3 +56,21 @@ def test_hour_start_and_label_ignore_session_zone(spark):
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc).timestamp() * 1000 == 1740787200000
+
+
+def test_exponents_are_truncated_exactly(spark):
+    values = {
+        "1.7408322542169e12": 1740832254216, "1.9999999e0": 1, "-1.9e0": -1, "1e40": None, "0.00012e4": 1, "5e-1": 0,
+        "000012e1": 120, "9223372036854775807": 2**63 - 1, "9223372036854775808e0": None, "-.5": 0, "+7.": 7, "0e999": 0,
+        "1e": None, "": None,
+    }
+    assert _one(spark, list(values), parse_truncated_long) == list(values.values())
+
+
+def test_order_of_numbers_of_any_size(spark):
+    texts = ["-1e40", "-3", "0.9", "1.7408322542168e12", "1740832254217", "9007199254740992", "9007199254740993", "1" * 45, "1e50"]
+    keys = _one(spark, texts, order_key)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(reversed(texts))], "i int, t string")
+    assert [r.t for r in df.orderBy(order_key(df.t)).collect()] == texts
+    assert all(k is not None for k in keys)
+    assert _one(spark, ["1e999", "x", None], order_key) == [None] * 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.bronze import land_bronze
 from fleetlake.operators.cleaning import build_silver
 from fleetlake.operators.ranking import top_speeds_per_hour
-from fleetlake.operators.running import running_max_before
+from fleetlake.operators.running import running_before
 from fleetlake.operators.state import vehicle_last_state
 from fleetlake.plans import incremental
 from fleetlake.plans.incremental import (
@@ -62,7 +62,7 @@ def test_high_water_mark_laws(spark):
 
 def test_running_max_crosses_blocks(spark):
     df = spark.createDataFrame([(i, float((i * 7919) % 101)) for i in range(50)], "k bigint, v double")
-    got = {r.k: r.m for r in running_max_before(df, "k", "v", "m", block_size=8).collect()}
+    got = {r.k: r.m for r in running_before(df, "k", "v", "m", block_size=8).collect()}
     values = [float((i * 7919) % 101) for i in range(50)]
     assert got == {i: (max(values[:i]) if i else None) for i in range(50)}
 
