@@ -39,25 +39,29 @@ def is_number_text(text: Column) -> Column:
 MOST_DIGITS = 310
 
 
-def truncated_digits(number: Column) -> Column:
-    """The digits before the decimal point of a number text, with its sign, exponent applied."""
-    plain = F.lower(number)
-    sign = F.when(plain.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    mantissa = F.ltrim(F.substring_index(plain, "e", 1), F.lit("+-"))
-    whole = F.substring_index(mantissa, ".", 1)
-    digits = F.replace(mantissa, F.lit("."), F.lit(""))
-    power = F.when(plain.contains("e"), F.substring_index(plain, "e", -1).try_cast("int")).otherwise(F.lit(0))
-    # Zeros in front would count as digits of a large number.
-    zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
-    size = F.length(whole) + power - zeros
-    kept = F.substring(digits, zeros + 1, F.greatest(size, F.lit(0)))
-    shifted = F.rpad(kept, F.greatest(F.least(size, F.lit(MOST_DIGITS)), F.lit(0)), "0")
-    return F.concat(sign, F.when((size <= 0) | (zeros == F.length(digits)), F.lit("0")).otherwise(shifted))
+def _shifted_digits(number: Column) -> Column:
+    """The digits before the decimal point of a number in exponent form, with its sign."""
+    mantissa = F.substring_index(number, "e", 1)
+    power = F.substring_index(number, "e", -1).try_cast("int")
+    digits = F.regexp_replace(mantissa, "[^0-9]", "")
+    significant = F.ltrim(digits, F.lit("0"))
+    before_point = F.length(F.regexp_replace(F.substring_index(mantissa, ".", 1), "[^0-9]", ""))
+    size = F.least(before_point + power - F.length(digits) + F.length(significant), F.lit(MOST_DIGITS))
+    whole = F.when((size > 0) & (significant != ""), F.rpad(significant, size, "0")).otherwise(F.lit("0"))
+    return F.concat(F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit("")), whole)
 
 
 def _truncated(text: Column, integral_type: str) -> Column:
     n = number_text(text)
-    return F.when(n != F.lit(""), truncated_digits(n).try_cast(integral_type))
+    integer_part = F.substring_index(n, ".", 1)
+    # An array of one element binds the text once for the many steps of the rare exponent form.
+    shifted = F.transform(F.array(F.lower(n)), _shifted_digits)[0]
+    return (
+        F.when(n == F.lit(""), F.lit(None).cast(integral_type))
+        .when(F.lower(n).contains("e"), shifted.try_cast(integral_type))
+        .when(integer_part.isin("", "+", "-"), F.lit(0).cast(integral_type))
+        .otherwise(integer_part.try_cast(integral_type))
+    )
 
 
 def _edges_are_digits(text: Column) -> Column:

@@ -30,7 +30,7 @@ from fleetlake.session import new_run_dir
 from fleetlake.sinks.lake import write_bronze, write_silver, write_snapshot
 from fleetlake.sinks.reports import write_speed_report
 from fleetlake.sources.lake import read_bronze, read_gold, read_silver
-from fleetlake.sources.reports import read_speed_report
+from fleetlake.sources.reports import read_speed_report, read_speeds
 from fleetlake.sources.tables import read_messages
 
 
@@ -226,14 +226,14 @@ def report_top_speeds_per_hour(spark: SparkSession, tables_dir: str) -> DataFram
     """The ten fastest vehicles of each UTC hour, written as CSV and read back."""
     lake = LakePaths(new_run_dir(spark, "report"))
     publish_report(silver_frame(spark, tables_dir), lake.report)
-    return read_speed_report(spark, lake.report).select("date_hour", "vin", "top_velocity")
+    return read_speeds(spark, lake.report)
 
 
 def report_top_speeds_filtered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly top-ten report built from Silver with the speed filter on."""
     lake = LakePaths(new_run_dir(spark, "report_filtered"))
     publish_report(silver_frame(spark, tables_dir, speed_filter=True), lake.report)
-    return read_speed_report(spark, lake.report).select(
+    return read_speeds(spark, lake.report).select(
         "date_hour", "vin", F.col("top_velocity").cast("smallint").alias("top_velocity")
     )
 

@@ -88,12 +88,14 @@ def check_vin_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_top_speeds_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Faults of the written top-speed report; fails the run when there are any."""
+    """Faults of the written top-speed report, stored with it; fails the run when there are any."""
     lake = LakePaths(new_run_dir(spark, "report_check"))
-    silver = silver_frame(spark, tables_dir)
+    publish_silver(bronze_frame(spark, tables_dir), lake.silver)
+    silver = read_silver(spark, lake.silver)
     publish_report(silver, lake.report)
-    lines = read_speed_report(spark, lake.report)
-    violations = checks.speed_report_violations(lines, silver)
+    path = f"{lake.root}/reports/violations"
+    write_snapshot(checks.speed_report_violations(read_speed_report(spark, lake.report), silver), path)
+    violations = spark.read.parquet(path)
     checks.require_empty(violations, "top-speed report")
     return violations
 

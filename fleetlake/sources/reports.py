@@ -56,15 +56,20 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
     return numbered.drop("_file", "_block", "_pos", "_offset")
 
 
+def read_speeds(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the written top-speed report: ``date_hour, vin, top_velocity``."""
+    return with_times(read_csv(spark, path, REPORT_CSV_SCHEMA))
+
+
 def read_speed_report(spark: SparkSession, path: str) -> DataFrame:
     """The written top-speed report: ``line, date_hour, vin, top_velocity`` in file order."""
-    rows = with_line_numbers(read_csv(spark, path, REPORT_CSV_SCHEMA))
-    return rows.select(
-        "line",
-        F.to_timestamp(F.col("date_hour"), REPORT_TIME_FORMAT).alias("date_hour"),
-        "vin",
-        "top_velocity",
-    )
+    rows = with_times(with_line_numbers(read_csv(spark, path, REPORT_CSV_SCHEMA)))
+    return rows.select("line", "date_hour", "vin", "top_velocity")
+
+
+def with_times(report: DataFrame) -> DataFrame:
+    """The report with ``date_hour`` as a timestamp."""
+    return report.withColumn("date_hour", F.to_timestamp(F.col("date_hour"), REPORT_TIME_FORMAT))
 
 
 def read_violation_report(spark: SparkSession, path: str) -> DataFrame:
