@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,20 @@ class StepCounts:
     counts: dict[str, int] = field(default_factory=dict)
 
 
+def metrics(observation: Observation) -> dict:
+    """The observed counts; none where no row came by.
+
+    Adaptive execution drops the steps above an empty stage, and an observation
+    among them ends without any metric, which Spark reports as a failed assertion.
+    """
+    try:
+        return observation.get
+    except Py4JJavaError as error:
+        if "AssertionError" not in str(error.java_exception):
+            raise
+        return {}
+
+
 def _observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()]), obs
@@ -59,7 +74,7 @@ def land_messages(messages: DataFrame, bronze_path: str, mode: str = "errorifexi
     )
     bronze = land_parsed(parsed)
     write_bronze(bronze, bronze_path, mode=mode)
-    got = obs.get
+    got = metrics(obs)
     counts = {k: int(got.get(k) or 0) for k in ("rows_in", "invalid_timestamp")}
     counts["rows_out"] = counts["rows_in"] - counts["invalid_timestamp"]
     return StepCounts("bronze", bronze_path, counts)
@@ -94,7 +109,7 @@ def publish_silver(
     """Write Silver partitioned by date and hour, replacing only the partitions it holds."""
     silver, observations = silver_with_counts(bronze, speed_filter, max_velocity)
     write_silver(silver, silver_path)
-    counts = {obs._name: int(obs.get.get("rows") or 0) for obs in observations}
+    counts = {obs._name: int(metrics(obs).get("rows") or 0) for obs in observations}
     return StepCounts("silver", silver_path, counts)
 
 
@@ -102,14 +117,14 @@ def publish_gold(silver: DataFrame, gold_path: str) -> StepCounts:
     """Overwrite the unpartitioned last-state table."""
     gold, obs = _observed(vehicle_last_state(silver), "gold_rows", rows=F.count(F.lit(1)))
     write_snapshot(gold, gold_path)
-    return StepCounts("gold", gold_path, {"rows": int(obs.get.get("rows") or 0)})
+    return StepCounts("gold", gold_path, {"rows": int(metrics(obs).get("rows") or 0)})
 
 
 def publish_report(silver: DataFrame, report_path: str, k: int = DEFAULT_TOP_K) -> StepCounts:
     """Write the sorted hourly top-speed CSV report."""
     obs = Observation("report_rows")
     write_speed_report(top_speeds_per_hour(silver, k), report_path, observation=obs)
-    return StepCounts("report", report_path, {"rows": int(obs.get.get("rows") or 0)})
+    return StepCounts("report", report_path, {"rows": int(metrics(obs).get("rows") or 0)})
 
 
 @dataclass

@@ -144,7 +144,8 @@ def test_rejections_are_kept_and_a_full_target_is_refused(spark, scratch_dir):
     land_feed_responses(_responses(spark, [(1, 200, '[{"timestamp": 1}]'), (2, None, None)]), lake)
     with pytest.raises(AnalysisException):
         land_feed_responses(_responses(spark, [(3, 500, "")]), lake)
-    land_feed_responses(_responses(spark, [(4, 500, "")]).repartition(1), lake, mode="append")
+    _responses(spark, [(4, 500, "")]).write.parquet(f"{scratch_dir}/later")
+    land_feed_responses(spark.read.parquet(f"{scratch_dir}/later"), lake, mode="append")
     assert sorted(r.response_id for r in spark.read.parquet(f"{lake.root}/rejected_responses").collect()) == [2, 4]
 
 
