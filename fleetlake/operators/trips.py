@@ -64,7 +64,7 @@ def state_history(silver: DataFrame) -> DataFrame:
         *HOURS, "ts_utc", "ingest_seq", "_first_hour",
         F.struct(*(F.coalesce(F.last(src, ignorenulls=True).over(so_far), f"_{dst}").alias(dst) for src, dst in STATE_COLUMNS.items())).alias("state"),
         F.struct(*(F.col(f"_{dst}").alias(dst) for dst in STATE_COLUMNS.values())).alias("_carried"),
-    )
+    )
     first_row = F.row_number().over(in_hour) == 1
     before = F.when(first_row, F.col("_carried")).otherwise(F.lag("state").over(in_hour))
     changes = known.withColumn("_changed", (first_row & F.col("_first_hour")) | ~F.col("state").eqNullSafe(before))

@@ -66,9 +66,9 @@ def profile_time_gear_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def profile_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per Bronze date/hour partition."""
-    return profiling.partition_counts(bronze_frame(spark, tables_dir))
+def profile_partition_counts(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    """Rows per Bronze date/hour partition, of all or only the ``n`` latest."""
+    return profiling.partition_counts(bronze_frame(spark, tables_dir), n)
 
 
 def profile_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +98,9 @@ def profile_position_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.position_density(bronze_frame(spark, tables_dir), 10.0)
 
 
-def profile_vin_speed_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct speeds of the busiest vehicle."""
-    return profiling.key_values(bronze_frame(spark, tables_dir), "velocity")
+def profile_vin_speed_values(spark: SparkSession, tables_dir: str, vin: str | None = None) -> DataFrame:
+    """Distinct speeds of one vehicle, by default the busiest."""
+    return profiling.key_values(bronze_frame(spark, tables_dir), "velocity", key_value=vin)
 
 
 def profile_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,11 +100,11 @@ def test_only_complete_arrays_are_read(spark):
     bodies = {
         1: '\n\t [{"vin": "A"}] \r\n', 2: '[{"vin": "A", "vin": "B"}]', 3: "[] trailing", 4: "[1][2]", 5: '[{"vin": "A"}',
         6: "[NaN]", 7: '"text"', 8: "", 9: '[1, null, {"vin": 3.0, "wipersState": 1, "latitude": "1.5", "longitude": 2}]',
-    }
+    }
     readable, rejected = feed.split_responses(_responses(spark, [(i, 200, b) for i, b in bodies.items()]))
     assert {r.response_id: r.reason for r in rejected.collect()} == {
         3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "invalid_json", 7: "not_an_array", 8: "invalid_json",
-    }
+    }
     found = feed.messages_from_responses(readable).orderBy("ingest_seq").collect()
     assert [(m.batch_id, m.vin) for m in found] == [(1, "A"), (2, "B"), (9, None), (9, None), (9, "3.0")]
     assert (found[-1].wipersState, found[-1].latitude, found[-1].longitude) == (None, None, 2.0)
@@ -132,11 +132,11 @@ def test_polls_are_numbered_on_over_several_runs(spark, scratch_dir):
     for lake in (once, twice):
         assert sorted((r.ingest_seq, r.batch_id, r.vin) for r in read_bronze(spark, lake.bronze).collect()) == [
             (0, 3, "A"), (2, 3, "B"), (3, 9, "A"), (4, 9, "B"), (5, 9, "C"), (6, 12, "A"),
-        ]
+        ]
     outcomes = poll_outcomes(polls, read_poll_log(spark, twice), read_bronze(spark, twice.bronze))
     assert sorted(tuple(r) for r in outcomes.collect()) == [
         (3, "ok", 3, 1, 0, 2), (5, "http_error", 0, 0, 0, 0), (6, "ok", 0, 0, 0, 0), (9, "ok", 3, 0, 2, 1), (12, "ok", 1, 0, 1, 0),
-    ]
+    ]
 
 
 def test_rejections_are_kept_and_a_full_target_is_refused(spark, scratch_dir):

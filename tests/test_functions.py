@@ -63,7 +63,7 @@ def test_exponents_are_truncated_exactly(spark):
         "1.7408322542169e12": 1740832254216, "1.9999999e0": 1, "-1.9e0": -1, "1e40": None, "0.00012e4": 1, "5e-1": 0,
         "000012e1": 120, "9223372036854775807": 2**63 - 1, "9223372036854775808e0": None, "-.5": 0, "+7.": 7, "0e999": 0,
         "1e": None, "": None,
-    }
+    }
     assert _one(spark, list(values), parse_truncated_long) == list(values.values())
 
 

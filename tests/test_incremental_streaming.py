@@ -23,7 +23,7 @@ from fleetlake.plans.layers import LakePaths
 from fleetlake.plans.replay import replay
 from fleetlake.sources.lake import read_gold, read_silver
 from fleetlake.sources.stream import read_message_stream
-from fleetlake.streaming.lake_stream import MessageStream
+from fleetlake.streaming.lake_stream import MessageStream, late_messages_report
 from tests.rows import message, messages
 
 T0 = 1740787200000
@@ -154,3 +154,20 @@ def test_only_touched_partitions_are_read(spark, scratch_dir):
     rows = incremental.in_hours(read_silver(spark, lake.silver), touched)
     assert "dynamicpruning" in rows._jdf.queryExecution().toString()
     assert {r.hour for r in rows.collect()} == {3}
+
+
+def test_late_messages_are_counted_once_across_a_repeat(spark, scratch_dir):
+    lake = LakePaths(f"{scratch_dir}/lake")
+    job = MessageStream(spark, lake, record_late=True)
+    batches = [
+        [message(0, ts=str(T0 + 5 * HOUR), batch=1), message(1, vin="B", ts=str(T0), batch=1)],
+        # Late: a new hour, and a copy that replaces a stored row. Not late: the newest hour itself.
+        [message(0, ts=str(T0 + HOUR), batch=2), message(1, vin="B", ts=str(T0), batch=2),
+         message(2, vin="C", ts=str(T0), batch=2), message(3, vin="C", ts=str(T0 + 5 * HOUR), batch=2)],
+        [message(0, vin="", batch=3), message(1, gear="none", batch=3)],
+        [message(0, ts=str(T0 + 9 * HOUR), batch=4), message(1, ts=str(T0 + 8 * HOUR), batch=4)],
+    ]
+    for epoch, rows in enumerate(batches):
+        for _ in range(2 if epoch == 1 else 1):
+            job.merge_batch(messages(spark, rows), epoch)
+    assert _rows(late_messages_report(spark, lake)) == [(1, 2, 0, 0), (2, 4, 3, 2), (3, 0, 0, 0), (4, 2, 0, 0)]

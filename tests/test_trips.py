@@ -22,7 +22,7 @@ def _silver(spark):
         message(i, vin=f"V{i % 3}", ts=str(T0 + t * MINUTE), velocity=r.choice([None, 5.0, 70.0]),
                 door=r.choice([None, None, "LOCKED", "UNLOCKED"]), wipers=r.choice([None, None, True, False]))
         for i, t in enumerate(times)
-    ]
+    ]
     return build_silver(land_bronze(messages(spark, rows))).cache()
 
 
