@@ -33,7 +33,7 @@ SCRIPT_STARTS = [
     (0x2000, "latin"), (0x3040, "kana"), (0x3100, "han"), (0x3130, "hangul"), (0x31A0, "han"),
     (0xAC00, "hangul"), (0xD7B0, "latin"), (0xF900, "han"), (0xFB00, "latin"), (0xFB1D, "hebrew"),
     (0xFB50, "arabic"), (0xFF00, "latin"), (0x20000, "han"),
-]
+]
 SCRIPTS = sorted({name for _, name in SCRIPT_STARTS})
 STARTS = np.array([first for first, _ in SCRIPT_STARTS])
 SCRIPT_IDS = np.array([SCRIPTS.index(name) for _, name in SCRIPT_STARTS])
@@ -57,9 +57,9 @@ class LanguageModel:
 
 @lru_cache(maxsize=1)
 def letters() -> np.ndarray:
-    """For every code point: whether it belongs to a word."""
-    points = range(0x110000)
-    return np.array([unicodedata.category(chr(p))[0] in "LM" for p in points])
+    """For every code point: 2 for a letter, 1 for a mark on one, else 0."""
+    kinds = {"L": 2, "M": 1}
+    return np.array([kinds.get(unicodedata.category(chr(p))[0], 0) for p in range(0x110000)], np.int8)
 
 
 def trigram_slots(before: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -75,7 +75,8 @@ class Words:
         if len(lowered) != len(text):  # a few capitals have lower-case forms of two characters
             lowered = "".join(c.lower()[0] for c in text)
         points = np.frombuffer((" " + lowered + " ").encode("utf-32-le", "replace"), np.uint32)
-        inside = letters()[points]
+        kinds = letters()[points]
+        inside = kinds > 0 if (kinds == 2).any() else np.zeros(len(kinds), bool)
         points = np.where(inside, points, np.uint32(32))
         edges = np.diff(inside.astype(np.int8))
         self.starts, self.ends = np.flatnonzero(edges == 1) + 1, np.flatnonzero(edges == -1) + 1

@@ -30,12 +30,12 @@ ENDS = {
 TAG_KINDS = [
     "text", "body", "main", "article", "section", "div", "p", "heading", "list", "li", "table", "form", "nav",
     "header", "footer", "aside", "other",
-]
+]
 KIND_OF = {
     **{f"h{n}": "heading" for n in range(1, 7)}, "ul": "list", "ol": "list", "dl": "list", "menu": "list", "dt": "li",
     "dd": "li", "td": "div", "th": "div", "tr": "table", "tbody": "table", "thead": "table", "blockquote": "p",
     "pre": "p", "html": "body", "fieldset": "form", "dialog": "aside",
-}
+}
 # Words in class, id, role and label attributes, by what they usually mark.
 ATTRIBUTE_WORDS = {
     "content": "article body content entry main page-content post story text",

@@ -19,7 +19,7 @@ def test_largest_id_of_equal_texts_stays(spark):
     assert found == {
         1: (7, 2, False), 7: (7, 2, True), 3: (4, 2, False), 4: (4, 2, True),
         5: (5, 1, True), 6: (6, 1, True), 8: (8, 1, True),
-    }
+    }
 
 
 def test_a_reopened_index_rejects_earlier_texts(spark, scratch_dir):

@@ -31,7 +31,7 @@ def test_spans_scripts_and_odd_texts(spark):
     )
     model = learn_languages(known)
     mixed = f"{english}. {german}."
-    texts = [english, german, "лиса", mixed, None, "", "123 !?", "狐", f"İ {english}"]
+    texts = [english, german, "лиса", mixed, None, "", "123 !?", "狐", f"İ {english}", "\u2764\ufe0f 5"]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").coalesce(1)
     found = [r.l for r in rows.select("i", languages_of(rows.text, model).alias("l")).orderBy("i").collect()]
     assert [r.lang for r in found[:3]] == ["en", "de", "ru"]
@@ -39,6 +39,7 @@ def test_spans_scripts_and_odd_texts(spark):
     assert [(r.lang, r.score, r.spans) for r in found[4:7]] == [("und", 0.0, [])] * 3
     assert found[7].lang in ("de", "en", "ru")
     assert found[8].lang == "en"
+    assert found[9].lang == "und"  # a mark without any letter
 
 
 def test_without_labels_nothing_is_determined(spark):

@@ -13,7 +13,7 @@ from fleetlake.llm.pieces import PieceCodec, decoded, encode_documents, encoded,
 ODD = [
     "", " ", "  a  b ", "\n\n\t x", "漢字かな 😀 é", "aaaaaaa aaa", "▁x ▁▁", "<s> </s> <0x0A>", "x" * 5000,
     "Ends with a break\n", "\na\n b",
-]
+]
 
 
 def varint(n: int) -> bytes:
