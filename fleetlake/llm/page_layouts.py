@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from random import Random
 
-MAIN = ""
+MAIN = "\ue000"  # a private-use character, so no page text contains it
 LETTERS = "etaoinshrdlucmfwypvbgkéüñö"
 
 
