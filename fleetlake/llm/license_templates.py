@@ -1,6 +1,32 @@
-"""Notices by which common licences are stated, as (SPDX identifier, text)."""
+"""Notices by which common licences are stated, as (SPDX identifier, text).
 
-NOTICES = [
+They are short statements, the standard headers of source files, and the full text of
+each licence, which lies in ``license_texts`` under its identifier.
+"""
+
+from importlib.resources import files
+
+GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
+    "version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. "
+    "You should have received a copy of the GNU {name} along with this {work}"
+)
+GNU_ENDINGS = [
+    ". If not, see <https://www.gnu.org/licenses/>.",
+    "; if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+]
+GNU_LICENSES = [
+    ("GPL-2.0", "program", "General Public License", "2"),
+    ("GPL-3.0", "program", "General Public License", "3"),
+    ("LGPL-2.0", "library", "Library General Public License", "2"),
+    ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "library", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "program", "Affero General Public License", "3"),
+]
+
+STATEMENTS = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT license. See LICENSE file in the project root for full license information."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."),
@@ -25,3 +51,16 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 ]
+
+HEADERS = [
+    (license_id, GNU_HEADER.format(work=work, name=name, version=version) + ending)
+    for license_id, work, name, version in GNU_LICENSES
+    for ending in GNU_ENDINGS
+]
+
+FULL_TEXTS = [
+    (text.name.removesuffix(".txt"), text.read_text(encoding="utf-8"))
+    for text in sorted((files("fleetlake.llm") / "license_texts").iterdir(), key=lambda text: text.name)
+]
+
+NOTICES = STATEMENTS + HEADERS + FULL_TEXTS

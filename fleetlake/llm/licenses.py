@@ -61,7 +61,7 @@ def stated_licenses(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     )
 
     found = files.select("path", F.posexplode(notices_in(F.col("text"), F.col("path"))).alias("place", "passage"))
-    # The known notices have a few hundred terms, whatever the number of files.
+    # The known notices have a few thousand terms, whatever the number of files.
     terms = term_counts(found, "path", "place").join(F.broadcast(by_term), "term", "left")
     unseen = F.log(F.lit(len(NOTICES) + 1.0)) + 1
     weighted = terms.withColumn("v", F.col("tf") * F.coalesce("idf", unseen))

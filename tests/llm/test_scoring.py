@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +91,43 @@ def test_licences_are_stated_or_inherited(spark):
         None: (None, None),
     }
     assert len(found) == 8
+
+
+GPL_HEADER = """Copyright (C) 2021 The authors
+
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <http://www.gnu.org/licenses/>."""
+
+
+def licenses_found(spark, texts: dict[str, str]) -> dict[str, str | None]:
+    files = spark.createDataFrame(list(texts.items()), "path string, text string")
+    return {r.path: r.license for r in file_licenses(files).collect()}
+
+
+def test_full_licence_files_are_recognised(spark):
+    expected = {"py4j": "BSD-3-Clause", "join": "BSD-3-Clause", "CC0": "CC0-1.0", "jquery": "MIT", "json-formatter": "Apache-2.0"}
+    folder = Path(pyspark.__file__).parent / "licenses"
+    texts = {f"{name}/LICENSE": (folder / f"LICENSE-{name}.txt").read_text() for name in expected}
+    assert licenses_found(spark, texts) == {f"{name}/LICENSE": license_id for name, license_id in expected.items()}
+
+
+@pytest.mark.skipif(not Path("/usr/share/common-licenses").is_dir(), reason="the system keeps no licence files")
+def test_versions_of_a_licence_are_told_apart(spark):
+    expected = {"GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    texts = {f"{name}/COPYING": Path("/usr/share/common-licenses", name).read_text() for name in expected}
+    assert licenses_found(spark, texts) == {f"{name}/COPYING": license_id for name, license_id in expected.items()}
+
+
+def test_standard_headers_are_recognised(spark):
+    texts = {f"v{v}.py": "".join(f"# {line}\n" for line in GPL_HEADER.format(v).split("\n")) + "x = 1" for v in (2, 3)}
+    assert licenses_found(spark, texts) == {"v2.py": "GPL-2.0", "v3.py": "GPL-3.0"}
