@@ -17,21 +17,23 @@ from fleetlake.llm.storage import stored
 
 LEAST_COSINE = 0.75
 MENTION = r"(?i)licen[cs]|copyright|spdx|redistribut|permission|public domain"
-COMMENT = r"^\s*(#|//|/\*|\*|--|;|%|<!--)"
-COMMENT_MARKS = r"^\s*(#|//|/\*|\*|--|;|%|<!--)+"
+# Possessive repeats keep the matcher from recursing on long comments.
+COMMENT = r"[ \t]*+(?:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|#|//|\*|--|;|%)[^\n]*+\n?+"
+HEADER = rf"(?s)\A(?:\s*+{COMMENT})++"
+COMMENT_BLOCK = rf"(?s)(?:{COMMENT})++"
 TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)*"
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-._][^/]*)?$"
 
 
 def notices_in(text: Column, path: Column) -> Column:
-    """Passages that may state a licence: lines that mention one, the comment a file
-    starts with, and the whole text of a licence file."""
-    lines = F.split(F.coalesce(text, F.lit("")), r"\r?\n")
-    code = F.array_position(F.transform(lines, lambda line: line.rlike(COMMENT)), False)
-    comment = F.slice(lines, 1, F.when(code > 0, code - 1).otherwise(F.size(lines)).cast("int"))
-    header = F.array_join(F.transform(comment, lambda line: F.regexp_replace(line, COMMENT_MARKS, " ")), " ")
-    whole = F.when(F.coalesce(path.rlike(LICENSE_FILE), F.lit(False)), text).otherwise("")
-    passages = F.concat(F.filter(lines, lambda line: line.rlike(MENTION)), F.array(header, whole))
+    """Passages that may state a licence: lines that mention one, the comments a file
+    starts with, together and each block between blank lines, and the whole text of a
+    licence file."""
+    content = F.coalesce(text, F.lit(""))
+    header = F.regexp_extract(content, HEADER, 0)
+    blocks = F.regexp_extract_all(header, F.lit(COMMENT_BLOCK), F.lit(0))
+    whole = F.when(F.coalesce(path.rlike(LICENSE_FILE), F.lit(False)), content).otherwise("")
+    passages = F.concat(F.split(content, r"\r?\n"), blocks, F.array(header, whole))
     return F.array_distinct(F.filter(passages, lambda p: p.rlike(MENTION)))
 
 

@@ -131,3 +131,18 @@ def test_versions_of_a_licence_are_told_apart(spark):
 def test_standard_headers_are_recognised(spark):
     texts = {f"v{v}.py": "".join(f"# {line}\n" for line in GPL_HEADER.format(v).split("\n")) + "x = 1" for v in (2, 3)}
     assert licenses_found(spark, texts) == {"v2.py": "GPL-2.0", "v3.py": "GPL-3.0"}
+
+
+def test_headers_with_blank_lines_and_in_block_comments(spark):
+    mit = (Path(pyspark.__file__).parent / "licenses/LICENSE-respond.txt").read_text().strip()
+    lines = "".join(f"# {line}\n" if line.strip() else "\n" for line in mit.split("\n"))
+    texts = {
+        "script.py": f"#!/usr/bin/env python\n\n{lines}\nx = 1",
+        "block.c": f"/*\n{mit}\n*/\n\nint x;",
+        "page.html": f"<!--\r\n{mit}\r\n-->\r\n<p>x</p>",
+        "described.py": f"# {' '.join(mit.split())}\n\n# " + " ".join(f"word{i}" for i in range(500)),
+        "long.c": "/*" + "\n * x" * 100_000 + "*/\n" + "// y\n" * 100_000 + "int x;",
+        "code.c": f"int x;\n/*\n{mit}\n*/",
+    }
+    found = licenses_found(spark, texts)
+    assert found == dict.fromkeys(texts, "MIT") | {"long.c": None, "code.c": None}
