@@ -1,6 +1,6 @@
 """Turn raw documents into padded training batches, one stored stage after another.
 
-Bad texts and texts without a main language go first, then exact and near copies;
+Bad texts and texts without any language go first, then exact and near copies;
 what remains is packed by length.
 """
 
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from fleetlake.llm import exact_dedup, language, packing, quality, simhash
 from fleetlake.llm.storage import read_table, stored
 
-MAIN_SHARE = 0.5
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -23,10 +21,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of which one language makes up at least half."""
+    """Documents in which a language is found; all that have letters if no row tells its language."""
     model = language.learn_languages(docs.where(~language.held_out(4, 2)))
-    found = language.languages_of(F.col("text"), model)
-    return docs.where(found["score"] >= MAIN_SHARE)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language.languages_of(F.col("text"), model)["lang"] != language.UNDETERMINED)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
