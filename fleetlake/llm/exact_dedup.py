@@ -2,7 +2,7 @@
 
 The index is a Parquet table in buckets by digest, each sorted by digest.  A batch
 of documents is first reduced to one row per distinct digest; a sort-merge
-anti-join with the index, which reads its buckets without a shuffle, finds the
+join with the index, which reads its buckets without a shuffle, finds the
 digests that are new, and these are appended.
 """
 
@@ -45,10 +45,20 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, groups: DataFrame) -> None:
-        """Append the digests that the index lacks."""
-        new = groups.select("digest", "keep_id").hint("merge").join(self.rows(), "digest", "left_anti")
-        stored(new, "new-digests").repartition(self.buckets, "digest").write.insertInto(self.table)
+    def add(self, groups: DataFrame) -> DataFrame:
+        """Append the digests that the index lacks.
+
+        Returns ``groups`` with ``is_new``, and with the ``keep_id`` of the index for the others.
+        """
+        held = self.rows().select("digest", F.col("keep_id").alias("held_id"), F.lit(True).alias("held"))
+        is_new = F.col("held").isNull()
+        found = groups.hint("merge").join(held, "digest", "left").withColumns(
+            {"is_new": is_new, "keep_id": F.when(is_new, F.col("keep_id")).otherwise(F.col("held_id"))}
+        )
+        found = stored(found.drop("held", "held_id"), "known")
+        new = found.where("is_new").select("digest", "keep_id")
+        new.repartition(self.buckets, "digest").write.insertInto(self.table)
+        return found
 
 
 def mark_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,15 +67,17 @@ def mark_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", tex
     Of texts that are equal but for the case of A to Z, the largest id stays, unless
     the index already holds the text from an earlier batch: then all go and
     ``keep_id`` names that earlier document.  ``group_size`` counts equal texts in this
-    batch.  Null texts count as empty.  Rows that repeat both id and text of the row
-    that stays are kept with it.  Only the two named columns are read.
+    batch.  Null texts count as empty, and null ids as smaller than others.  Of rows
+    that repeat both id and text one is kept.  Only the two named columns are read.
     """
-    digests = stored(docs.select(F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("digest")), "digests")
-    groups = stored(
-        digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "groups"
+    digests = stored(
+        docs.select(
+            F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("digest"), F.monotonically_increasing_id().alias("row")
+        ),
+        "digests",
     )
-    index.add(groups)
-    known = stored(groups.drop("keep_id").hint("merge").join(index.rows(), "digest"), "known")
+    groups = digests.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
+    known = index.add(groups.select("digest", F.col("last.doc_id").alias("keep_id"), F.col("last.row").alias("keep_row"), "group_size"))
     total = known.agg(F.sum("group_size")).first()[0] or 0
     # No more than LARGE_GROUP groups can hold over a LARGE_GROUPth of the rows each.
     large = F.col("group_size") > max(LARGE_GROUP, total // LARGE_GROUP)
@@ -73,14 +85,24 @@ def mark_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", tex
     in_large = digests.join(F.broadcast(hot), "digest")
     others = digests.join(F.broadcast(hot), "digest", "left_anti").join(known.where(~large), "digest")
     return in_large.unionByName(others).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
+        "doc_id", "keep_id", "group_size", (F.col("is_new") & (F.col("row") == F.col("keep_row"))).alias("kept"), "digest"
     )
 
 
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``doc_id, digest`` of ``chosen``."""
+
+    def key(digest: Column) -> Column:
+        return F.concat_ws(" ", F.hex(digest), F.col("doc_id").cast("string")).alias("_row")
+
+    # Rows are spread by id and text together, so a text with many copies is no large group here.
+    rows = docs.withColumn("_row", key(text_digest(F.col("text")))).dropDuplicates(["_row"])
+    return rows.join(chosen.select(key(F.col("digest"))), "_row", "left_semi").select(*docs.columns)
+
+
 def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents whose text is new, each text once, with all their columns."""
-    gone = mark_copies(docs, index).where(~F.col("kept")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    return one_row_each(docs, mark_copies(docs, index).where("kept"))
 
 
 def new_index(spark: SparkSession) -> DigestIndex:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
+from fleetlake.llm.exact_dedup import one_row_each, text_digest
 from fleetlake.llm.storage import read_table, stored
 
 BITS = 64
@@ -134,18 +135,8 @@ def links_by_centre(fingerprints: DataFrame, radius: int) -> DataFrame:
     return centres.where("b IS NOT NULL AND size(members) > 1").select(F.explode("members").alias("a"), "b").where("a != b")
 
 
-def near_copies(docs: DataFrame, radius: int = RADIUS, size: int = SHINGLE_WORDS, at_once: int = COMPARED_AT_ONCE) -> DataFrame:
-    """``doc_id, fp, component_id`` for each row of ``docs``.
-
-    Fingerprints that differ in ``radius`` bits or fewer are linked, and
-    ``component_id`` is the smallest id reachable over links.  Texts without words,
-    null ones included, have fingerprint 0 and are linked like any other.  Equal
-    fingerprints are compared once.  Buckets of up to ``at_once`` fingerprints are
-    compared inside a task; larger ones go through ``links_by_centre``.  Only
-    ``doc_id`` and ``text`` are read.
-    """
-    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), size).alias("fp")), "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+def with_roots(distinct: DataFrame, radius: int, at_once: int) -> DataFrame:
+    """Distinct fingerprints ``fp`` with ``root``, one value for all that hang together over links."""
     masks = F.array(*(F.lit(m) for m in covering_masks(radius)))
     keyed = distinct.select("fp", F.posexplode(masks).alias("table", "mask")).select(
         "fp", "table", F.col("fp").bitwiseAND(F.col("mask")).alias("key")
@@ -161,16 +152,34 @@ def near_copies(docs: DataFrame, radius: int = RADIUS, size: int = SHINGLE_WORDS
         crowded = keyed.join(sizes.where(F.col("n") > at_once), ["table", "key"], "left_semi").select("fp").distinct()
         edges = edges.unionByName(links_by_centre(crowded, radius))
     roots = connected_components(edges).withColumnRenamed("node", "fp")
-    grouped = distinct.join(roots, "fp", "left").select("fp", "doc_id", F.coalesce("root", "fp").alias("root"))
+    return distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
+def near_copies(docs: DataFrame, radius: int = RADIUS, size: int = SHINGLE_WORDS, at_once: int = COMPARED_AT_ONCE) -> DataFrame:
+    """``doc_id, fp, component_id`` for each row of ``docs``.
+
+    Fingerprints that differ in ``radius`` bits or fewer are linked, and
+    ``component_id`` is the smallest id reachable over links.  Texts without words,
+    null ones included, have fingerprint 0 and are linked like any other.  Equal
+    fingerprints are compared once.  Buckets of up to ``at_once`` fingerprints are
+    compared inside a task; larger ones go through ``links_by_centre``.  Only
+    ``doc_id`` and ``text`` are read.
+    """
+    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), size).alias("fp")), "fingerprints")
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    grouped = with_roots(distinct, radius, at_once)
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     components = stored(grouped.join(smallest, "root").select("fp", "component_id"), "components")
     return prints.join(components, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each component, the one with the smallest id, with all its columns."""
-    gone = near_copies(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    """One row of each component, one with the smallest id, with all its columns; null ids come last."""
+    named = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_digest(F.col("text")).alias("digest"))
+    prints = docs.select(fingerprints(F.col("text")).alias("fp"), named.alias("first"))
+    distinct = stored(prints.groupBy("fp").agg(F.min("first").alias("first")), "distinct-fingerprints")
+    chosen = with_roots(distinct, RADIUS, COMPARED_AT_ONCE).groupBy("root").agg(F.min("first").alias("first"))
+    return one_row_each(docs, chosen.select("first.*"))
 
 
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.exact_dedup import DigestIndex, deduplicate, mark_copies, new_index
-from fleetlake.llm.simhash import covering_masks, fingerprint, near_copies
+from fleetlake.llm.simhash import covering_masks, drop_near_copies, fingerprint, near_copies
 
 
 def test_largest_id_of_equal_texts_stays(spark):
@@ -88,3 +88,15 @@ def test_components_of_paths_stars_and_rings(spark):
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(found) == 61 + 31 + 3
     assert all(r.root == (100 if r.node >= 100 else 9 if r.node >= 9 else 1) for r in found)
+
+
+def test_one_row_of_each_text_stays_whatever_the_ids(spark, scratch_dir):
+    rows = [(1, "twice"), (1, "twice"), (2, "copied"), (2, "own text"), (3, "copied"), (None, "copied"), (None, "lost id"), (None, "lost id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    path = f"{scratch_dir}/index"
+    expected = [(1, "twice"), (2, "own text"), (3, "copied"), (None, "lost id")]
+    assert sorted(map(tuple, deduplicate(docs, DigestIndex(spark, path, 4)).collect()), key=str) == sorted(expected, key=str)
+    assert deduplicate(docs, DigestIndex(spark, path, 4)).isEmpty()
+    assert mark_copies(docs, new_index(spark)).where("kept").count() == 4
+    expected[2] = (2, "copied")
+    assert sorted(map(tuple, drop_near_copies(docs).collect()), key=str) == sorted(expected, key=str)
