@@ -30,9 +30,9 @@ SCRIPT_STARTS = [
     (0x0D80, "sinhala"), (0x0E00, "thai"), (0x0E80, "lao"), (0x0F00, "tibetan"),
     (0x1000, "myanmar"), (0x10A0, "georgian"), (0x1100, "hangul"), (0x1200, "ethiopic"),
     (0x1780, "khmer"), (0x1800, "mongolian"), (0x1D00, "latin"), (0x1F00, "greek"),
-    (0x2000, "latin"), (0x3040, "kana"), (0x3100, "han"), (0x3130, "hangul"), (0x31A0, "han"),
+    (0x2000, "latin"), (0x2E80, "han"), (0x3040, "kana"), (0x3100, "han"), (0x3130, "hangul"), (0x31A0, "han"),
     (0xAC00, "hangul"), (0xD7B0, "latin"), (0xF900, "han"), (0xFB00, "latin"), (0xFB1D, "hebrew"),
-    (0xFB50, "arabic"), (0xFF00, "latin"), (0x20000, "han"),
+    (0xFB50, "arabic"), (0xFF00, "latin"), (0xFF66, "kana"), (0xFFA0, "hangul"), (0xFFE0, "latin"), (0x20000, "han"),
 ]
 SCRIPTS = sorted({name for _, name in SCRIPT_STARTS})
 STARTS = np.array([first for first, _ in SCRIPT_STARTS])
@@ -68,7 +68,10 @@ def trigram_slots(before: np.ndarray, at: np.ndarray, after: np.ndarray) -> np.n
 
 
 class Words:
-    """The words of a text: where they start and end, their trigrams and scripts."""
+    """The words of a text: where they start and end, their trigrams and scripts.
+
+    A word ends where the script changes.  Marks belong to the letter before them.
+    """
 
     def __init__(self, text: str):
         lowered = text.lower()
@@ -76,10 +79,19 @@ class Words:
             lowered = "".join(c.lower()[0] for c in text)
         points = np.frombuffer((" " + lowered + " ").encode("utf-32-le", "replace"), np.uint32)
         kinds = letters()[points]
-        inside = kinds > 0 if (kinds == 2).any() else np.zeros(len(kinds), bool)
+        if (kinds == 1).any():
+            inside = kinds[np.maximum.accumulate(np.where(kinds != 1, np.arange(len(kinds)), 0))] == 2
+        else:
+            inside = kinds == 2
         points = np.where(inside, points, np.uint32(32))
         edges = np.diff(inside.astype(np.int8))
         self.starts, self.ends = np.flatnonzero(edges == 1) + 1, np.flatnonzero(edges == -1) + 1
+        if points.max() >= STARTS[1]:
+            found = np.flatnonzero(inside & (kinds == 2))
+            scripts = SCRIPT_IDS[np.searchsorted(STARTS, points[found], "right") - 1]
+            turns = found[1:][scripts[1:] != scripts[:-1]]
+            turns = turns[inside[turns - 1]]
+            self.starts, self.ends = (np.sort(np.concatenate([x, turns])) for x in (self.starts, self.ends))
         at = np.flatnonzero(inside)
         self.slots = trigram_slots(points[at - 1], points[at], points[at + 1])
         self.first = np.concatenate([[0], np.cumsum(self.ends - self.starts)])[:-1]
@@ -87,11 +99,15 @@ class Words:
 
 
 def word_scores(words: Words, scores: np.ndarray, scripts: np.ndarray) -> np.ndarray:
-    """A score per word and language, relative to the word's best language."""
+    """A score per word and language, relative to the word's best language.
+
+    Languages not written in the word's script are ruled out, unless all would be.
+    """
     found = np.add.reduceat(scores[words.slots], words.first, axis=0)
     allowed = scripts[words.scripts]
-    found = np.where(allowed | ~allowed.any(axis=1, keepdims=True), found, -np.inf)
-    return np.maximum(found - found.max(axis=1, keepdims=True), -WORD_LIMIT)
+    allowed = allowed | ~allowed.any(axis=1, keepdims=True)
+    best = np.where(allowed, found, -np.inf).max(axis=1, keepdims=True)
+    return np.where(allowed, np.maximum(found - best, -WORD_LIMIT), -np.inf)
 
 
 def best_labels(texts: list[np.ndarray], penalty: float) -> list[np.ndarray]:

@@ -42,6 +42,22 @@ def test_spans_scripts_and_odd_texts(spark):
     assert found[9].lang == "und"  # a mark without any letter
 
 
+def test_words_of_another_script_get_a_language_written_in_it(spark):
+    english = "the quick brown fox jumps over the lazy dog"
+    russian, chinese = "быстрая лиса прыгает через собаку", "人们在北京的大学里学习数学和物理"
+    known = spark.createDataFrame([(english, "en"), (russian, "ru"), (chinese, "zh")], "text string, lang string")
+    texts = [f"{english} {part} {english}" for part in ("лиса", "我们在北京学习，人人都高兴")] + [f"{english}我们{english}", f"{english} \ufe0f"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").coalesce(1)
+    found = [r.l for r in rows.select("i", languages_of(rows.text, learn_languages(known)).alias("l")).orderBy("i").collect()]
+    spans = [[(s.lang, text[s.start : s.end]) for s in r.spans] for text, r in zip(texts, found, strict=True)]
+    assert spans == [
+        [("en", english), ("ru", "лиса"), ("en", english)],
+        [("en", english), ("zh", "我们在北京学习，人人都高兴"), ("en", english)],
+        [("en", english), ("zh", "我们"), ("en", english)],
+        [("en", english)],
+    ]
+
+
 def test_without_labels_nothing_is_determined(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     rows = spark.createDataFrame([("some words",)], "text string")
