@@ -77,7 +77,7 @@ def reached_by_cutoff(parts: np.ndarray, cutoffs: np.ndarray, k: int) -> np.ndar
 
 
 def best_entries(queries: DataFrame, rows: DataFrame, k: int, choose: Callable) -> DataFrame:
-    """``query_id, vec_id, score``: each block's k best chosen rows per query, smaller ids first among equals."""
+    """``query_id, vec_id, score``: the k best ids among each block's chosen rows per query, smaller ids first among equals."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,6 +87,7 @@ def best_entries(queries: DataFrame, rows: DataFrame, k: int, choose: Callable)
                 q_matrix = np.frombuffer(pair["q_matrix"], np.int64).reshape(len(q_ids), -1)
                 order = np.argsort(ids, kind="stable")
                 ids, matrix = ids[order], np.frombuffer(pair["matrix"], np.int64).reshape(len(ids), -1)[order]
+                item = np.searchsorted(ids, ids)  # the same for rows that share an id
                 for start in range(0, len(q_ids), QUERIES_AT_ONCE):
                     some = slice(start, start + QUERIES_AT_ONCE)
                     parts = partial_scores(q_matrix[some], matrix)
@@ -97,6 +98,8 @@ def best_entries(queries: DataFrame, rows: DataFrame, k: int, choose: Callable)
                     score = parts.sum(axis=0)[at, row]
                     ranked = np.lexsort((row, -score, at))
                     at, row, score = at[ranked], row[ranked], score[ranked]
+                    firsts = np.sort(np.unique(at * len(ids) + item[row], return_index=True)[1])
+                    at, row, score = at[firsts], row[firsts], score[firsts]
                     place = np.arange(len(at)) - np.searchsorted(at, at)
                     kept = place < k
                     columns = [q_ids[some][at[kept]], ids[row[kept]], score[kept]]
@@ -104,7 +107,8 @@ def best_entries(queries: DataFrame, rows: DataFrame, k: int, choose: Callable)
 
     named = packed(queries).select(*(F.col(c).alias(f"q_{c}") for c in ("ids", "cutoffs", "matrix")))
     # Blocks of the query set meet blocks of all rows; no pair of single rows is made.
-    return packed(rows).crossJoin(named).mapInArrow(search, "query_id long, vec_id long, score long")
+    found = packed(rows).crossJoin(named).mapInArrow(search, "query_id long, vec_id long, score long")
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
 
 
 def search(vectors: DataFrame, queries: Column, k: int, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -113,7 +117,9 @@ def search(vectors: DataFrame, queries: Column, k: int, vec_id: str = "vec_id",
     ``queries`` tells which rows are queries.  Vectors are compared in whole numbers,
     see ``whole_numbers``; those that are null or hold a null or non-finite component
     and rows without an id take no part.  Missing last components count as 0.  Ties
-    go to the smaller id.  A query with fewer than k other rows gets them all.
+    go to the smaller id.  A query with fewer than k others gets them all.  Rows that share
+    an id are one item, whether as query or as match: it is listed once, with the highest
+    product of any of its vectors.
     """
     usable = vectors.withColumn("_query", queries).select(
         F.col(vec_id).cast("long").alias("id"),

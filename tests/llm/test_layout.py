@@ -83,3 +83,11 @@ def test_search_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert {tuple(x) for x in search(table, F.col("vec_id") % 50 == 0, 5).collect()} == expected
     few = search(table.where("vec_id < 3"), F.col("vec_id") == 0, 5)
     assert sorted(x.vec_id for x in few.collect()) == [1, 2]
+
+
+def test_repeated_rows_take_one_place_in_the_answer(spark):
+    rows = [(0, [1.0]), (0, [1.0]), *((i, [float(10 - i)]) for i in range(1, 8)), (2, [8.0]), (3, [9.5])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for parts in (1, 4):
+        found = search(vectors.repartition(parts), F.col("vec_id") == 0, 5).orderBy("rank").collect()
+        assert [(r.rank, r.vec_id) for r in found] == [(1, 3), (2, 1), (3, 2), (4, 4), (5, 5)]
