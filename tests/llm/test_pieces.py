@@ -44,7 +44,8 @@ def test_tokens_equal_the_library(make):
     texts = ODD if make is model_bytes else ["the cat at the mat", "", " a  cat", "thethe", "cat\nat"]
     tokens, same, back = codec.encode(texts)
     assert [list(memoryview(t).cast("i")) for t in tokens] == library.encode(texts)
-    assert all(same) or make is unigram_model
+    known = [agreed for text, agreed in zip(texts, same, strict=True) if make is model_bytes or "\n" not in text]
+    assert all(known)
     if make is model_bytes:
         assert all(back)
 
