@@ -58,6 +58,12 @@ def test_words_of_another_script_get_a_language_written_in_it(spark):
     ]
 
 
+def test_copies_of_a_text_do_not_change_what_is_learnt(spark):
+    texts = [("the quick brown fox", "en"), ("jumps over the dog", "en"), ("der schnelle Fuchs", "de")]
+    once = spark.createDataFrame(texts, "text string, lang string")
+    assert learn_languages(once) == learn_languages(once.unionByName(once.limit(1).crossJoin(spark.range(3000)).drop("id")))
+
+
 def test_without_labels_nothing_is_determined(spark):
     empty = spark.createDataFrame([], "text string, lang string")
     rows = spark.createDataFrame([("some words",)], "text string")
