@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators.bronze import land_bronze
+from fleetlake.operators.bronze import land_bronze, usable_event_millis
 from fleetlake.operators.running import running_before
 from fleetlake.plans.layers import LakePaths, land_messages
 from fleetlake.session import new_run_dir
@@ -19,17 +19,34 @@ from fleetlake.sources.tables import read_feed_responses
 
 POLL_LOG_SCHEMA = "response_id bigint, received bigint, first_seq bigint"
 
+
+def parsed_once(responses: DataFrame) -> DataFrame:
+    """The rows of ``parse_responses``, stored so that no body is parsed twice."""
+    path = new_run_dir(responses.sparkSession, "parsed-responses")
+    feed.parse_responses(responses).write.parquet(path)
+    return responses.sparkSession.read.schema(feed.PARSED_SCHEMA).parquet(path)
+
+
 def land_feed_responses(responses: DataFrame, lake: LakePaths, mode: str = "errorifexists") -> DataFrame:
     """Parse responses, land their messages as Bronze, then set rejected ones aside.
 
-    Rejections of earlier runs stay.  Returns the rejected responses.
+    Rejections of earlier runs stay.  Fields that messages have no column for land in a
+    table beside Bronze.  Returns the rejected responses.
     """
-    readable, rejected = feed.split_responses(responses)
-    land_messages(feed.messages_from_responses(readable), lake.bronze, mode=mode)
+    parsed = parsed_once(responses)
+    land_messages(feed.messages_from_responses(parsed), lake.bronze, mode=mode)
+    undeclared_values(parsed).write.mode("append").parquet(lake.undeclared)
+    rejected = feed.rejections(parsed)
     rejected.write.mode("append").parquet(f"{lake.root}/rejected_responses")
     return rejected
 
 
+def undeclared_values(parsed: DataFrame) -> DataFrame:
+    """``ingest_seq, field, value``: the undeclared fields of every message with a usable event time."""
+    with_time = feed.elements(parsed).where(usable_event_millis(F.col("timestamp")).isNotNull())
+    return with_time.select(feed.arrival_number().alias("ingest_seq"), F.explode("undeclared").alias("field", "value"))
+
+
 def land_polls(spark: SparkSession, polls: DataFrame, lake: LakePaths) -> None:
     """Append the messages of polls not yet seen to Bronze, numbered on from the last run.
 
@@ -41,19 +58,18 @@ def land_polls(spark: SparkSession, polls: DataFrame, lake: LakePaths) -> None:
     last = read_poll_log(spark, lake).agg(F.max("response_id").alias("id"), F.max(F.col("first_seq") + F.col("received")).alias("seq")).first()
     landing = 0 if last.id is None else last.id + 1
     new = polls if last.id is None else polls.where(F.col("response_id") > last.id)
-    readable, rejected = feed.split_responses(new)
-    counts = feed.elements(readable).groupBy("response_id").agg(F.count(F.lit(1)).alias("received"))
-    received = new.select("response_id").join(counts, "response_id", "left").fillna(0, ["received"])
+    parsed = parsed_once(new)
+    received = parsed.where("position < 0").select("response_id", "received")
     log = running_before(received, "response_id", "received", "before", F.sum).select(
         "response_id", "received", (F.coalesce("before", F.lit(0)) + F.lit(last.seq or 0)).alias("first_seq")
     )
     run_dir = new_run_dir(spark, "poll-log")
     log.write.parquet(run_dir)
     log = spark.read.schema(POLL_LOG_SCHEMA).parquet(run_dir)
-    numbered = feed.elements(readable).join(log, "response_id")
+    numbered = feed.elements(parsed).drop("received").join(log, "response_id")
     messages = feed.messages_from_elements(numbered, F.col("first_seq") + F.col("position"))
     write_landing(land_bronze(messages), lake.bronze, landing)
-    write_snapshot(rejected, f"{lake.root}/rejected_polls/landing={landing}")
+    write_snapshot(feed.rejections(parsed), f"{lake.root}/rejected_polls/landing={landing}")
     if not log.isEmpty():
         write_snapshot(log, f"{log_path}/landing={landing}")
 
@@ -66,9 +82,13 @@ def read_poll_log(spark: SparkSession, lake: LakePaths) -> DataFrame:
         return spark.createDataFrame([], POLL_LOG_SCHEMA)
 
 
-def poll_outcomes(polls: DataFrame, log: DataFrame, bronze: DataFrame) -> DataFrame:
+def read_rejected_polls(spark: SparkSession, lake: LakePaths) -> DataFrame:
+    """The polls set aside so far, with their reason."""
+    return spark.read.parquet(f"{lake.root}/rejected_polls")
+
+
+def poll_outcomes(polls: DataFrame, rejected: DataFrame, log: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per poll: its outcome and how many messages it brought, dropped, repeated and added."""
-    _, rejected = feed.split_responses(polls)
     faults = rejected.select("response_id", F.when(F.col("reason").isin("timeout", "http_error"), F.col("reason")).otherwise("invalid_body").alias("outcome"))
     # The first arrival of each message is the one that was new.
     firsts = bronze.groupBy("vin", "timestamp").agg(F.min(F.struct("ingest_seq", "batch_id")).alias("first"))
@@ -100,7 +120,8 @@ def feed_poll_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = read_feed_responses(spark, tables_dir, "feed_polls")
     land_polls(spark, polls, lake)
     path = f"{lake.root}/reports/feed_polls"
-    write_snapshot(poll_outcomes(polls, read_poll_log(spark, lake), read_bronze(spark, lake.bronze)), path)
+    outcomes = poll_outcomes(polls, read_rejected_polls(spark, lake), read_poll_log(spark, lake), read_bronze(spark, lake.bronze))
+    write_snapshot(outcomes, path)
     return spark.read.parquet(path)
 
 
@@ -113,14 +134,19 @@ def ingest_feed_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_feed_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per readable response, whether its messages arrive sorted by event time."""
-    readable, _ = feed.split_responses(read_feed_responses(spark, tables_dir))
-    return feed.response_order(readable)
+    return feed.response_order(feed.parse_responses(read_feed_responses(spark, tables_dir)))
 
 
 def feed_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields found in feed messages and the JSON types each carries."""
-    readable, _ = feed.split_responses(read_feed_responses(spark, tables_dir))
-    return feed.field_census(readable)
+    return feed.field_census(read_feed_responses(spark, tables_dir))
+
+
+def land_undeclared_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields of landed feed messages that Bronze has no column for, from the table beside it."""
+    lake = LakePaths(new_run_dir(spark, "undeclared"))
+    land_feed_responses(read_feed_responses(spark, tables_dir), lake)
+    return spark.read.parquet(lake.undeclared)
 
 
 def ingest_http_feed(

@@ -161,6 +161,10 @@ class LakePaths:
     def quarantine(self) -> str:
         return f"{self.root}/messages_quarantine"
 
+    @property
+    def undeclared(self) -> str:
+        return f"{self.root}/messages_undeclared_fields"
+
     @property
     def state(self) -> str:
         return f"{self.root}/_state"

@@ -11,7 +11,7 @@ returns one row per response in the layout of the stored feed responses::
 A request that fails (HTTP error status, timeout, refused connection) or whose
 body is not a JSON array fails the read, so a broken batch never lands as a
 partial one.  Only the fetch and that check run in Python; turning bodies into
-message rows is done by ``fleetlake.sources.feed`` inside the JVM.
+message rows is done by ``fleetlake.sources.feed``.
 
 The source's classes are sent to the Python workers by value, so the workers
 need not be able to import ``fleetlake``.
@@ -166,5 +166,4 @@ def http_feed_messages(spark: SparkSession, url: str | Sequence[str], **options)
     """
     shared_dir(spark)
     responses = read_http_feed(spark, url, **options).checkpoint(eager=True)
-    readable, _ = feed.split_responses(responses)
-    return feed.messages_from_responses(readable)
+    return feed.messages_from_responses(feed.parse_responses(responses))

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.errors import AnalysisException
 
-from fleetlake.plans.feed import land_feed_responses, land_polls, poll_outcomes, read_poll_log
+from fleetlake.plans.feed import land_feed_responses, land_polls, poll_outcomes, read_poll_log, read_rejected_polls
 from fleetlake.plans.layers import LakePaths
 from fleetlake.sources import feed
 from fleetlake.sources.lake import read_bronze
@@ -31,10 +31,10 @@ def test_parse_fields_and_rejections(spark):
     good = good.replace('"EXACT_TIME"', "1740787200000.9999999")
     rows = [(1, 200, good), (2, 500, '{"error": "x"}'), (3, None, None), (4, 200, '[{"vin": "C"'),
             (5, 200, "[]"), (6, 200, '{"vin": "D"}')]
-    readable, rejected = feed.split_responses(_responses(spark, rows))
-    reasons = {r.response_id: r.reason for r in rejected.collect()}
+    parsed = feed.parse_responses(_responses(spark, rows))
+    reasons = {r.response_id: r.reason for r in feed.rejections(parsed).collect()}
     assert reasons == {2: "http_error", 3: "timeout", 4: "invalid_json", 6: "not_an_array"}
-    msgs = feed.messages_from_responses(readable).orderBy("ingest_seq").collect()
+    msgs = feed.messages_from_responses(parsed).orderBy("ingest_seq").collect()
     assert [m.ingest_seq for m in msgs] == [(1 << 32) + i for i in range(3)]
     assert msgs[0].timestamp == "1740787200000.9999999" and msgs[0].gearPosition == "3"
     assert msgs[0].velocity == 12.5 and msgs[0].wipersState is True
@@ -47,8 +47,8 @@ def test_order_labels(spark):
         1: [1, 2, 2, 3], 2: [3, 2, None, 1], 3: [1, 3, 2], 4: [], 5: [5], 6: ["x", None],
     }
     rows = [(i, 200, json.dumps([{"timestamp": t} for t in ts])) for i, ts in bodies.items()]
-    readable, _ = feed.split_responses(_responses(spark, rows))
-    got = {r.response_id: (r.n_times, r.order_label) for r in feed.response_order(readable).collect()}
+    parsed = feed.parse_responses(_responses(spark, rows))
+    got = {r.response_id: (r.n_times, r.order_label) for r in feed.response_order(parsed).collect()}
     assert got == {1: (4, "sorted_asc"), 2: (3, "sorted_desc"), 3: (3, "UNSORTED"), 4: (0, "UNSORTED"),
                    5: (1, "sorted_asc"), 6: (0, "UNSORTED")}
 
@@ -88,11 +88,10 @@ def _readable_bodies(df):
 def test_census_and_messages_match_python(spark, small_tables):
     responses = read_feed_responses(spark, small_tables)
     bodies = _readable_bodies(responses)
-    readable, _ = feed.split_responses(responses)
     got = {r.field: (r.objects, r.as_null, r.as_number, r.as_string, r.as_boolean)
-           for r in feed.field_census(readable).collect()}
+           for r in feed.field_census(responses).collect()}
     assert got == _python_census(bodies)
-    assert feed.messages_from_responses(readable).count() == sum(len(b) for b in bodies)
+    assert feed.messages_from_responses(feed.parse_responses(responses)).count() == sum(len(b) for b in bodies)
 
 
 def test_only_complete_arrays_are_read(spark):
@@ -101,11 +100,11 @@ def test_only_complete_arrays_are_read(spark):
         1: '\n\t [{"vin": "A"}] \r\n', 2: '[{"vin": "A", "vin": "B"}]', 3: "[] trailing", 4: "[1][2]", 5: '[{"vin": "A"}',
         6: "[NaN]", 7: '"text"', 8: "", 9: '[1, null, {"vin": 3.0, "wipersState": 1, "latitude": "1.5", "longitude": 2}]',
     }
-    readable, rejected = feed.split_responses(_responses(spark, [(i, 200, b) for i, b in bodies.items()]))
-    assert {r.response_id: r.reason for r in rejected.collect()} == {
+    parsed = feed.parse_responses(_responses(spark, [(i, 200, b) for i, b in bodies.items()]))
+    assert {r.response_id: r.reason for r in feed.rejections(parsed).collect()} == {
         3: "invalid_json", 4: "invalid_json", 5: "invalid_json", 6: "invalid_json", 7: "not_an_array", 8: "invalid_json",
     }
-    found = feed.messages_from_responses(readable).orderBy("ingest_seq").collect()
+    found = feed.messages_from_responses(parsed).orderBy("ingest_seq").collect()
     assert [(m.batch_id, m.vin) for m in found] == [(1, "A"), (2, "B"), (9, None), (9, None), (9, "3.0")]
     assert (found[-1].wipersState, found[-1].latitude, found[-1].longitude) == (None, None, 2.0)
 
@@ -113,9 +112,9 @@ def test_only_complete_arrays_are_read(spark):
 def test_long_responses_are_labelled_in_one_pass(spark):
     times = [{"timestamp": 1740787200000 + i} for i in range(50_000)]
     bodies = [json.dumps(times), json.dumps([*times, {"timestamp": "1.5e3"}])]
-    readable, rejected = feed.split_responses(_responses(spark, [(i, 200, b) for i, b in enumerate(bodies)]))
-    assert rejected.isEmpty()
-    got = {r.response_id: (r.n_times, r.order_label) for r in feed.response_order(readable).collect()}
+    parsed = feed.parse_responses(_responses(spark, [(i, 200, b) for i, b in enumerate(bodies)]))
+    assert feed.rejections(parsed).isEmpty()
+    got = {r.response_id: (r.n_times, r.order_label) for r in feed.response_order(parsed).collect()}
     assert got == {0: (50_000, "sorted_asc"), 1: (50_001, "UNSORTED")}
 
 
@@ -133,7 +132,9 @@ def test_polls_are_numbered_on_over_several_runs(spark, scratch_dir):
         assert sorted((r.ingest_seq, r.batch_id, r.vin) for r in read_bronze(spark, lake.bronze).collect()) == [
             (0, 3, "A"), (2, 3, "B"), (3, 9, "A"), (4, 9, "B"), (5, 9, "C"), (6, 12, "A"),
         ]
-    outcomes = poll_outcomes(polls, read_poll_log(spark, twice), read_bronze(spark, twice.bronze))
+    outcomes = poll_outcomes(
+        polls, read_rejected_polls(spark, twice), read_poll_log(spark, twice), read_bronze(spark, twice.bronze)
+    )
     assert sorted(tuple(r) for r in outcomes.collect()) == [
         (3, "ok", 3, 1, 0, 2), (5, "http_error", 0, 0, 0, 0), (6, "ok", 0, 0, 0, 0), (9, "ok", 3, 0, 2, 1), (12, "ok", 1, 0, 1, 0),
     ]
@@ -158,3 +159,32 @@ def test_response_stream_lands_everything_once_across_a_restart(spark, scratch_d
             query.awaitTermination()
     assert sorted(r.vin for r in read_bronze(spark, lake.bronze).collect()) == ["V1", "V2"]
     assert spark.read.parquet(f"{lake.root}/rejected_responses").count() == 2
+
+
+def test_half_a_surrogate_pair_costs_no_message(spark, scratch_dir):
+    # Response bodies made up for the test.
+    bodies = [
+        '[{"vin": "A\\ud83d", "timestamp": 1, "note\\udc00": "x\\ud83dy"}, {"vin": "B", "timestamp": 2, "mood": "\\ud83d\\ude00"}]',
+        '[{"vin": "C", "timestamp": 3}]',
+    ]
+    responses = _responses(spark, [(i, 200, b) for i, b in enumerate(bodies)])
+    lake = LakePaths(f"{scratch_dir}/lake")
+    assert land_feed_responses(responses, lake).isEmpty()
+    assert sorted(r.vin for r in read_bronze(spark, lake.bronze).collect()) == ["A?", "B", "C"]
+    assert {(r.field, r.value) for r in spark.read.parquet(lake.undeclared).collect()} == {("note?", "x?y"), ("mood", "\U0001F600")}
+    assert {r.field for r in feed.field_census(responses).collect()} == {"vin", "timestamp", "note?", "mood"}
+
+
+def test_undeclared_fields_keep_their_json_values(spark, scratch_dir):
+    # Elements made up for the test: keys of other case, repeated keys, nested values and one without a usable time.
+    deep = "[" * 900 + "]" * 900
+    body = (
+        '[{"vin": "A", "timestamp": 5, "VIN": "b", "n": 1.50, "t": true, "z": null, "o": {"a": [1e3, "q\\"", null], "b": {}}, "l": [],'
+        ' "r": 1, "r": "last", "deep": ' + deep + '}, {"timestamp": "junk", "lost": 1}, 7, {"timestamp": 6}]'
+    )
+    lake = LakePaths(f"{scratch_dir}/lake")
+    land_feed_responses(_responses(spark, [(2, 200, body), (3, 200, "[]")]), lake)
+    found = {r.field: r.value for r in spark.read.parquet(lake.undeclared).collect()}
+    assert json.loads(found.pop("o")) == {"a": [1000.0, 'q"', None], "b": {}}
+    assert found == {"VIN": "b", "n": "1.50", "t": "true", "z": None, "l": "[]", "r": "last", "deep": deep}
+    assert {r.ingest_seq for r in spark.read.parquet(lake.undeclared).collect()} == {2 << 32}
