@@ -59,10 +59,16 @@ def hourly_states(silver: DataFrame) -> DataFrame:
     return silver.groupBy("date", "hour", "vin").agg(F.max("ts_utc").alias("last_reported_timestamp"), *known)
 
 
-def combined_states(hourly: DataFrame) -> DataFrame:
-    """Gold from the hourly states, equal to ``vehicle_last_state`` over all their rows."""
-    known = [F.max(dst)["value"].alias(dst) for dst in STATE_COLUMNS.values()]
-    return hourly.groupBy("vin").agg(F.max("last_reported_timestamp").alias("last_reported_timestamp"), *known)
+def rolled_up_states(states: DataFrame, *period: str) -> DataFrame:
+    """The states of hours, or of other parts of a period, combined for the whole period."""
+    newest = [F.max(c).alias(c) for c in ("last_reported_timestamp", *STATE_COLUMNS.values())]
+    return states.groupBy(*period, "vin").agg(*newest)
+
+
+def combined_states(states: DataFrame) -> DataFrame:
+    """Gold from the states of periods, equal to ``vehicle_last_state`` over all their rows."""
+    known = [F.col(dst)["value"].alias(dst) for dst in STATE_COLUMNS.values()]
+    return rolled_up_states(states).select("vin", "last_reported_timestamp", *known)
 
 
 def last_seatbelt_state(silver: DataFrame) -> DataFrame:

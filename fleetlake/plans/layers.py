@@ -28,8 +28,9 @@ from fleetlake.operators.cleaning import (
 from fleetlake.operators.ranking import DEFAULT_TOP_K, top_speeds_per_hour
 from fleetlake.operators.state import vehicle_last_state
 from fleetlake.session import new_run_dir
-from fleetlake.sinks.lake import write_bronze, write_silver, write_snapshot
+from fleetlake.sinks.lake import write_bronze, write_silver
 from fleetlake.sinks.reports import write_speed_report
+from fleetlake.sinks.snapshots import publish_snapshot
 from fleetlake.sources.lake import read_bronze, read_gold, read_silver
 from fleetlake.sources.reports import read_speed_report, read_speeds
 from fleetlake.sources.tables import read_messages
@@ -114,9 +115,9 @@ def publish_silver(
 
 
 def publish_gold(silver: DataFrame, gold_path: str) -> StepCounts:
-    """Overwrite the unpartitioned last-state table."""
+    """Publish the next version of the last-state table."""
     gold, obs = _observed(vehicle_last_state(silver), "gold_rows", rows=F.count(F.lit(1)))
-    write_snapshot(gold, gold_path)
+    publish_snapshot(gold, gold_path)
     return StepCounts("gold", gold_path, {"rows": int(metrics(obs).get("rows") or 0)})
 
 

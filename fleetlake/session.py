@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,31 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, as Spark itself reaches it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job run."""
-    return f"{shared_dir(spark)}/fleetlake/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared checkpoint folder for one job run.
+
+    What the job leaves there can be read until the application ends, which removes it.
+    """
+    run = f"{shared_dir(spark)}/fleetlake/{name}-{uuid.uuid4().hex[:12]}"
+    at, files = _hadoop_path(spark, run)
+    files.mkdirs(at)
+    files.deleteOnExit(at)
+    return f"{run}/data"
+
+
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A folder for the time of a ``with`` block, for steps that long-running jobs repeat."""
+    path = new_run_dir(spark, name)
+    try:
+        yield path
+    finally:
+        at, files = _hadoop_path(spark, path.removesuffix("/data"))
+        files.delete(at, True)
+        files.cancelDeleteOnExit(at)

@@ -8,7 +8,7 @@ files nor one giant task result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTITION_COLUMNS = ("date", "hour")
@@ -41,26 +41,35 @@ def append_bronze(df: DataFrame, path: str) -> None:
     _partitioned_writer(df).mode("append").parquet(path)
 
 
-def write_landing(df: DataFrame, path: str, landing: int) -> None:
+def write_landing(df: DataFrame, path: str, landing: int | Column) -> None:
     """Write one landing of Bronze into sub-partitions of its own.
 
     Writing the same landing again replaces it, so a job repeated after a stop
-    neither loses nor repeats rows.  All writes to such a table must be landings.
+    neither loses nor repeats rows.  All writes to such a table must be landings, with
+    numbers that start at 0 and grow.  A column as number writes several at once.
     """
     _require_partitions(df)
-    numbered = df.withColumn(LANDING, F.lit(landing).cast("bigint")).hint("rebalance", *PARTITION_COLUMNS)
+    number = landing if isinstance(landing, Column) else F.lit(landing)
+    numbered = df.withColumn(LANDING, number.cast("bigint")).hint("rebalance", *PARTITION_COLUMNS, LANDING)
     writer = numbered.write.partitionBy(*PARTITION_COLUMNS, LANDING).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write a partitioned table, replacing only the partitions present in ``df``."""
+    writer = df.hint("rebalance", *partitions).write.partitionBy(*partitions).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+
+
 def write_silver(df: DataFrame, path: str) -> None:
     """Write Silver partitioned by date and hour, replacing only partitions present in ``df``.
 
     Partitions the new data does not touch are left as they are.
     """
-    _partitioned_writer(df).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _require_partitions(df)
+    replace_partitions(df, path, *PARTITION_COLUMNS)
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Overwrite an unpartitioned table such as Gold."""
+    """Overwrite an unpartitioned table that only its own job reads; see ``snapshots`` for others."""
     df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)

@@ -1,6 +1,7 @@
 """Incremental refreshes and streaming jobs agree with the full batch jobs."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from fleetlake.plans.incremental import (
 )
 from fleetlake.plans.layers import LakePaths
 from fleetlake.plans.replay import replay
-from fleetlake.sources.lake import read_gold, read_silver
+from fleetlake.session import shared_dir
+from fleetlake.sources.lake import read_bronze, read_gold, read_silver
 from fleetlake.sources.stream import read_message_stream
 from fleetlake.streaming.lake_stream import MessageStream, late_messages_report
 from tests.rows import message, messages
@@ -136,26 +138,71 @@ def test_a_step_that_failed_midway_can_run_again(spark, scratch_dir, monkeypatch
     assert _rows(read_report_table(spark, lake.hourly_report)) == _rows(top_speeds_per_hour(silver))
 
 
-def test_second_mark_run_returns_only_the_rows_it_took(spark, scratch_dir):
+def test_runs_by_mark_land_every_message_once(spark, scratch_dir):
     lake = LakePaths(f"{scratch_dir}/lake")
-    rows = [message(i, ts=str(T0 + i * HOUR)) for i in range(5)]
-    assert ingest_after_mark(spark, messages(spark, rows[:3]), lake, None).count() == 3
+    rows = [message(i, ts=str(T0 + i * HOUR)) for i in range(6)]
+    assert read_mark(spark, lake) is None
+    for known in (3, 4, 6):  # the default lookback reaches one stored row each time
+        found = ingest_after_mark(spark, messages(spark, rows[:known]), lake)
+        assert [r.ingest_seq for r in read_bronze(spark, lake.bronze).orderBy("ingest_seq").collect()] == [r[0] for r in rows[:known]]
+    assert sorted(r.timestamp for r in found.collect()) == [T0 + 3 * HOUR, T0 + 4 * HOUR, T0 + 5 * HOUR]
     mark = read_mark(spark, lake)
-    taken = ingest_after_mark(spark, messages(spark, rows), lake, mark, dt.timedelta(0), landing=1)
-    assert sorted(r.timestamp for r in taken.collect()) == [T0 + 3 * HOUR, T0 + 4 * HOUR]
-    ingest_after_mark(spark, messages(spark, rows[:1]), lake, read_mark(spark, lake), landing=2)
-    assert read_mark(spark, lake) == mark + dt.timedelta(hours=2)
+    assert ingest_after_mark(spark, messages(spark, rows[:1]), lake, lookback=dt.timedelta(0)).isEmpty()
+    assert read_mark(spark, lake) == mark
+
+
+def test_a_mark_run_that_stopped_is_replaced(spark, scratch_dir, monkeypatch):
+    lake = LakePaths(f"{scratch_dir}/lake")
+    rows = [message(i, ts=str(T0 + i * HOUR)) for i in range(4)]
+    ingest_after_mark(spark, messages(spark, rows[:2]), lake)
+
+    def stops(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(incremental, "publish_snapshot", stops)
+        ingest_after_mark(spark, messages(spark, rows), lake)
+    ingest_after_mark(spark, messages(spark, rows), lake)
+    assert sorted(r.ingest_seq for r in read_bronze(spark, lake.bronze).collect()) == [r[0] for r in rows]
 
 
 def test_only_touched_partitions_are_read(spark, scratch_dir):
     lake = LakePaths(f"{scratch_dir}/lake")
     incremental.apply_batch(spark, _feed(spark), lake, 0)
-    touched = incremental.touched_hours(read_silver(spark, lake.silver).where("hour = 3"))
+    touched = incremental.touched_hours(read_silver(spark, lake.silver).where("hour = 3"), f"{scratch_dir}/touched")
     rows = incremental.in_hours(read_silver(spark, lake.silver), touched)
     assert "dynamicpruning" in rows._jdf.queryExecution().toString()
     assert {r.hour for r in rows.collect()} == {3}
 
 
+def test_gold_reads_only_touched_days_and_months(spark, scratch_dir, monkeypatch):
+    """States come from roll-ups: with the untouched hours and days gone, Gold stays complete."""
+    lake = LakePaths(f"{scratch_dir}/lake")
+    day = 24 * HOUR
+    first = [message(0, vin="OLD", ts=str(T0 - 40 * day), batch=1), message(1, vin="A", ts=str(T0), door="LOCKED", batch=1),
+             message(2, vin="A", ts=str(T0 + 2 * day), door="UNLOCKED", batch=1)]
+    # A late copy without a door state takes the newest known one back.
+    late = [message(0, vin="A", ts=str(T0 + 2 * day), door=None, batch=2)]
+    incremental.apply_batch(spark, messages(spark, first), lake, 1)
+    read = []
+    whole = incremental.read_partitioned
+    monkeypatch.setattr(incremental, "read_partitioned", lambda s, path, schema: read.append(path) or whole(s, path, schema))
+    incremental.apply_batch(spark, messages(spark, late), lake, 2, report=False)
+    assert [path.rsplit("/", 1)[1] for path in read] == ["hourly_states", "daily_states", "monthly_states"]
+    states = {r.vin: r.front_left_door_state for r in read_gold(spark, lake.gold).collect()}
+    assert states == {"OLD": "LOCKED", "A": "LOCKED"}
+    assert _rows(read_gold(spark, lake.gold)) == _rows(vehicle_last_state(read_silver(spark, lake.silver)))
+
+
+def test_micro_batches_leave_no_scratch_folders(spark, scratch_dir):
+    lake = LakePaths(f"{scratch_dir}/lake")
+    scratch = os.path.join(shared_dir(spark), "fleetlake")
+    incremental.apply_batch(spark, _feed(spark), lake, 0)
+    before = set(os.listdir(scratch))
+    incremental.apply_batch(spark, _feed(spark), lake, 1)
+    assert set(os.listdir(scratch)) == before
+
+
 def test_late_messages_are_counted_once_across_a_repeat(spark, scratch_dir):
     lake = LakePaths(f"{scratch_dir}/lake")
     job = MessageStream(spark, lake, record_late=True)
