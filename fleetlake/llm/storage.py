@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from fleetlake.session import new_run_dir
 
 ROWS_PER_BIN = 10_000
+LARGE_GROUP = 10_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +48,17 @@ def number_rows(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
         .withColumn("rank", F.col("_first") + F.row_number().over(within) - 1)
         .drop("_bin", "_first")
     )
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """Join each row with its group; ``size`` names the column of ``groups`` that counts its rows.
+
+    Large groups are joined by broadcast, so their rows stay where they are: no more than
+    ``LARGE_GROUP`` groups can hold over a ``LARGE_GROUP``th of all rows each.  Rows without
+    a group, and those with a null key, go.  ``groups`` is read several times and should be stored.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) > max(LARGE_GROUP, total // LARGE_GROUP)
+    hot = F.broadcast(groups.where(large))
+    others = rows.join(F.broadcast(groups.where(large).select(*keys)), keys, "left_anti").join(groups.where(~large), keys)
+    return rows.join(hot, keys).unionByName(others)
