@@ -71,6 +71,14 @@ def combined_states(states: DataFrame) -> DataFrame:
     return rolled_up_states(states).select("vin", "last_reported_timestamp", *known)
 
 
+def changed_states(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``vin, change, before, after``: the rows of ``after`` that are new or differ from those ``before``."""
+    columns = F.struct(*(c for c in before.columns if c != "vin"))
+    both = after.select("vin", columns.alias("after")).join(before.select("vin", columns.alias("before")), "vin", "left")
+    change = F.when(F.col("before").isNull(), "new").otherwise("changed").alias("change")
+    return both.where(~F.col("after").eqNullSafe(F.col("before"))).select("vin", change, "before", "after")
+
+
 def last_seatbelt_state(silver: DataFrame) -> DataFrame:
     """Per VIN: newest event time and last known driver seat-belt state."""
     return last_state(

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import audits, checks, order, patterns
+from fleetlake.operators import audits, checks, disorder, order, patterns
+from fleetlake.operators.cleaning import build_silver
 from fleetlake.plans.layers import (
     LakePaths,
     bronze_frame,
@@ -23,7 +24,7 @@ from fleetlake.sinks.reports import write_violation_report
 from fleetlake.sources.lake import read_silver
 from fleetlake.sources.reports import read_speed_report, read_violation_report
 from fleetlake.sources.tables import read_batches, read_messages, read_scan_rules, read_state_snapshot
-from fleetlake.operators.state import vehicle_last_state
+from fleetlake.operators.state import changed_states, vehicle_last_state
 
 
 def scan_injection_default(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +119,18 @@ def rejected_gear_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changed_manufacturer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct maker names that white-space stripping changes."""
     return audits.changed_manufacturer_names(bronze_frame(spark, tables_dir))
+
+
+def measure_feed_disorder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch, how far its messages are from arriving in time order."""
+    return disorder.batch_disorder(bronze_frame(spark, tables_dir))
+
+
+def preview_null_gear_as_neutral(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose last state would change if messages without a gear counted as in neutral."""
+    bronze = bronze_frame(spark, tables_dir)
+    neutral = bronze.fillna("NEUTRAL", ["gearPosition"])
+    before, after = (vehicle_last_state(build_silver(rows)) for rows in (bronze, neutral))
+    names = {"reported": "last_reported_timestamp", "door": "front_left_door_state", "wipers": "wipers_state"}
+    ends = [F.col(f"{end}.{column}").alias(f"{name}_{end}") for name, column in names.items() for end in ("before", "after")]
+    return changed_states(before, after).select("vin", "change", *ends)

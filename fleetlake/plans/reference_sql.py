@@ -328,3 +328,65 @@ SELECT ids.upto AS batch_id,
        (SELECT count(DISTINCT vin) FROM kept k WHERE k.upto = ids.upto) AS gold_rows,
        (SELECT coalesce(sum(n), 0) FROM per_hour p WHERE p.upto = ids.upto) AS report_rows
 FROM ids"""
+
+FEED_DISORDER = f"""WITH {BRONZE_CTE},
+pairs AS (
+  SELECT b.batch_id, count(*) AS inversions FROM bronze b JOIN bronze a ON a.ingest_seq < b.ingest_seq AND a.timestamp > b.timestamp
+  GROUP BY 1
+),
+per_batch AS (SELECT batch_id, count(*) AS messages, min(timestamp) AS least, max(timestamp) AS greatest FROM bronze GROUP BY 1),
+marks AS (SELECT *, max(greatest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM per_batch)
+SELECT batch_id, messages, coalesce(inversions, 0) AS inversions, greatest(coalesce(mark - least, 0), 0) AS max_delay_ms
+FROM marks LEFT JOIN pairs USING (batch_id)"""
+
+POSITION_JUMPS = f"""WITH {SILVER_CTE},
+placed AS (
+  SELECT vin, timestamp AS t, radians(latitude) AS lat, radians(longitude) AS lon FROM silver
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+moves AS (
+  SELECT vin, t - lag(t) OVER w AS ms, lat, lon, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+  FROM placed WINDOW w AS (PARTITION BY vin ORDER BY t)
+),
+speeds AS (
+  SELECT vin, 2 * 6371.0 * asin(sqrt(least(1.0, sin((lat - lat0) / 2) ** 2 + cos(lat) * cos(lat0) * sin((lon - lon0) / 2) ** 2)))
+              / (ms / 3600000.0) AS kmh
+  FROM moves WHERE ms IS NOT NULL
+)
+SELECT vin, count(*) AS moves, count(*) FILTER (kmh > 300) AS impossible_moves, max(kmh) AS max_kmh FROM speeds GROUP BY vin"""
+
+STATE_PERIODS = f"""WITH {SILVER_CTE},
+known AS (
+  SELECT vin, ts_utc, last_value(frontLeftDoorState IGNORE NULLS) OVER w AS door, last_value(wipersState IGNORE NULLS) OVER w AS wipers
+  FROM silver WINDOW w AS (PARTITION BY vin ORDER BY ts_utc ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+changes AS (
+  SELECT * FROM known WINDOW w AS (PARTITION BY vin ORDER BY ts_utc)
+  QUALIFY row_number() OVER w = 1 OR door IS DISTINCT FROM lag(door) OVER w OR wipers IS DISTINCT FROM lag(wipers) OVER w
+)
+SELECT vin, ts_utc AS valid_from, lead(ts_utc) OVER (PARTITION BY vin ORDER BY ts_utc) AS valid_to,
+       door AS front_left_door_state, wipers AS wipers_state
+FROM changes"""
+
+
+def gold_of(gear: str) -> str:
+    """The last states if the gear were read from ``gear``."""
+    steps = f"{SILVER_CTE}, {GOLD_CTE}".replace("SELECT *, CASE WHEN gearPosition = 'NEUTRAL'", f"SELECT *, CASE WHEN {gear} = 'NEUTRAL'", 1)
+    return f"(WITH {steps} SELECT * FROM gold)"
+
+
+NULL_GEAR_PREVIEW = f"""WITH old AS {gold_of('gearPosition')}, new AS {gold_of("coalesce(gearPosition, 'NEUTRAL')")}
+SELECT new.vin, CASE WHEN old.vin IS NULL THEN 'new' ELSE 'changed' END AS change,
+       old.last_reported_timestamp AS reported_before, new.last_reported_timestamp AS reported_after,
+       old.front_left_door_state AS door_before, new.front_left_door_state AS door_after,
+       old.wipers_state AS wipers_before, new.wipers_state AS wipers_after
+FROM new LEFT JOIN old USING (vin)
+WHERE old.vin IS NULL OR row(new.last_reported_timestamp, new.front_left_door_state, new.wipers_state)
+      IS DISTINCT FROM row(old.last_reported_timestamp, old.front_left_door_state, old.wipers_state)"""
+
+SILENT_VEHICLES = """WITH heard AS (
+  SELECT DISTINCT vin, requested_at AS silent_since FROM telemetry_messages JOIN ingest_batches USING (batch_id) WHERE vin <> ''
+),
+pairs AS (SELECT *, lead(silent_since) OVER (PARTITION BY vin ORDER BY silent_since) AS heard_again FROM heard)
+SELECT vin, silent_since, heard_again FROM pairs
+WHERE coalesce(heard_again, (SELECT max(requested_at) FROM ingest_batches)) - silent_since > INTERVAL 24 HOUR"""

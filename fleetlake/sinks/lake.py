@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.session import new_run_dir
+
 PARTITION_COLUMNS = ("date", "hour")
 LANDING = "landing"
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -73,3 +75,10 @@ def write_silver(df: DataFrame, path: str) -> None:
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Overwrite an unpartitioned table that only its own job reads; see ``snapshots`` for others."""
     df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once to shared storage and read back, for results that later steps read several times."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
