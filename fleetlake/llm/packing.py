@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,14 +26,15 @@ BUCKETS = 12
 MAX_TOKENS = 4_096
 BATCH_TOKENS = 32_768
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=1)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def encoding(ranks: bytes, pattern: str = WORD_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def ranks_bytes(path: str | None = None) -> bytes:
@@ -41,14 +43,29 @@ def ranks_bytes(path: str | None = None) -> bytes:
         return f.read()
 
 
+def count_tokens(text: str, ranks: bytes) -> int:
+    """The number of tokens of a whole text.
+
+    The word pattern looks ahead for every character of white space, which no stack holds
+    for very long runs of it.  These are encoded as what the pattern makes of them: one
+    piece without the last character, which goes with the word that follows.
+    """
+    total = start = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding(ranks).encode_ordinary(text[start : run.start()]))
+        total += len(encoding(ranks, r"\s+").encode_ordinary(text[run.start() : end]))
+        start = end
+    return total + len(encoding(ranks).encode_ordinary(text[start:]))
+
+
 def token_count(text: Column, ranks: bytes) -> Column:
     """How many tokens each whole text has; 0 for null."""
 
     @F.arrow_udf("int")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoding(ranks).encode_ordinary
         for batch in batches:
-            yield pa.array([len(encode(t.as_py() or "")) for t in batch], pa.int32())
+            yield pa.array([count_tokens(t.as_py() or "", ranks) for t in batch], pa.int32())
 
     return count(text)
 
@@ -109,8 +126,8 @@ def pack(
         "first_token",
         "n_tokens",
         "padded_to",
-        F.floor(F.col("rank") / per_batch).alias("batch"),
-        (F.col("rank") % per_batch).cast("int").alias("slot"),
+        F.floor(F.col("_rank") / per_batch).alias("batch"),
+        (F.col("_rank") % per_batch).cast("int").alias("slot"),
     )
 
 

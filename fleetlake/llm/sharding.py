@@ -80,14 +80,14 @@ def shard_rows(df: DataFrame, key: str, shards: int = SHARDS, slack: float = 0.0
         place(counts, shards, slack), "_cell int, _from long, _to long, shard int, _slot long"
     )
     by_cell = segments.groupBy("_cell").agg(F.collect_list(F.struct("_from", "_to", "shard", "_slot")).alias("_parts"))
-    own = F.filter("_parts", lambda s: (s["_from"] <= F.col("rank")) & (F.col("rank") < s["_to"]))[0]
+    own = F.filter("_parts", lambda s: (s["_from"] <= F.col("_rank")) & (F.col("_rank") < s["_to"]))[0]
     return (
         number_rows(keyed, "_cell", key, max(counts.values(), default=0))
         .join(F.broadcast(by_cell), "_cell")  # at most one row per ring cell
         .withColumn("_part", own)
         .withColumn("shard", F.col("_part.shard"))
-        .withColumn("slot", F.col("_part._slot") + F.col("rank") - F.col("_part._from"))
-        .drop("_cell", "_parts", "_part", "rank")
+        .withColumn("slot", F.col("_part._slot") + F.col("_rank") - F.col("_part._from"))
+        .drop("_cell", "_parts", "_part", "_rank")
     )
 
 

@@ -28,7 +28,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def number_rows(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
-    """Add ``rank``: 0, 1, 2, ... within each ``group``, in hashed order of ``key``.
+    """Add ``_rank``: 0, 1, 2, ... within each ``group``, in hashed order of ``key``.
 
     Each group is cut into bins by the hash, so that even a group holding most
     of the ``rows`` is numbered by many tasks; bin sizes then give each bin its
@@ -45,7 +45,7 @@ def number_rows(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
     within = Window.partitionBy(group, "_bin").orderBy(F.xxhash64(key), key)
     return (
         binned.join(firsts, [group, "_bin"])
-        .withColumn("rank", F.col("_first") + F.row_number().over(within) - 1)
+        .withColumn("_rank", F.col("_first") + F.row_number().over(within) - 1)
         .drop("_bin", "_first")
     )
 

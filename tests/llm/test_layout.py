@@ -8,14 +8,15 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetlake.llm.packing import bucket_limits, pack
+from fleetlake.llm.packing import bucket_limits, count_tokens, encoding, pack, ranks_bytes
 from fleetlake.llm.sharding import place, shard_rows
 from fleetlake.llm.topk import search
 
 
 def test_shards_are_level_and_slots_gapless(spark):
-    rows = spark.range(1003).select("id", F.lit("x").alias("shard"))
+    rows = spark.range(1003).select("id", F.lit("x").alias("shard"), F.lit("own").alias("rank"))
     found = shard_rows(rows, "id", 7).collect()
+    assert {row["rank"] for row in found} == {"own"}
     slots: dict[int, list[int]] = {}
     for row in found:
         slots.setdefault(row.shard, []).append(row.slot)
@@ -69,6 +70,15 @@ def test_batches_hold_every_token_once_within_budget(spark):
     assert pack(rows.where("false")).isEmpty()
 
 
+def test_tokens_around_very_long_white_space():
+    ranks = ranks_bytes()
+    for space in (" ", "\n", " \t\u3000", "\x1c"):
+        for text in ("a{}b", "{}7", "a{}", "{}", "x{}'s{}!"):
+            short = text.replace("{}", space * 12_000)
+            assert count_tokens(short, ranks) == len(encoding(ranks).encode_ordinary(short))
+    assert count_tokens("a" + " " * 5_000_000 + "b", ranks) == 5_000_001
+
+
 def test_search_equals_brute_force_with_ties_and_odd_vectors(spark):
     r = np.random.default_rng(1)
     vectors = [(i, r.normal(size=6).round(1).tolist()) for i in range(120)]
