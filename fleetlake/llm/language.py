@@ -42,7 +42,6 @@ TABLE_SIZE = 1 << 16
 SWITCH_PENALTY = 8.0
 WORD_LIMIT = 6.0
 TRAINING_ROWS = 1_000
-TRAINING_CHARS = 4_000
 UNDETERMINED = "und"
 
 
@@ -204,8 +203,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     """Trigram scores from labelled texts; rows without text or label are left out.
 
     Per language about ``TRAINING_ROWS`` different texts are used, chosen by a hash of
-    the text, and of each a passage of ``TRAINING_CHARS`` characters: the model does
-    not grow with the corpus.  Without any labelled row it knows no language.
+    the text, so the model does not grow with the corpus.  Without any labelled row it
+    knows no language.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     totals = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
@@ -213,11 +212,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         return LanguageModel((), b"", b"")
     draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / (1 << 30)
     shares = F.create_map(*(F.lit(x) for name, n in totals.items() for x in (name, TRAINING_ROWS / n)))
-    first = F.lit(1) + F.pmod(F.xxhash64("text", F.lit(2)), F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1)))
-    passages = labelled.where(draw < shares[F.col("lang")]).select(
-        "lang", F.lower(F.substring("text", first, F.lit(TRAINING_CHARS))).alias("text")
-    ).distinct()
-    words = passages.select("lang", F.explode(F.expr(r"regexp_extract_all(text, '[\\p{L}\\p{M}]+', 0)")).alias("w"))
+    chosen = labelled.where(draw < shares[F.col("lang")]).select("lang", F.lower("text").alias("text")).distinct()
+    words = chosen.select("lang", F.explode(F.expr(r"regexp_extract_all(text, '[\\p{L}\\p{M}]+', 0)")).alias("w"))
     grams = words.select(
         "lang",
         F.explode(

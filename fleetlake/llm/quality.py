@@ -1,9 +1,10 @@
 """Score text quality by how well it compresses with what good and bad text has in common.
 
-Two zstandard dictionaries are trained, one from passages of good documents and
-one from bad ones.  A text close to the good ones compresses better with the first.
+Two zstandard dictionaries are trained, one from good documents and one from bad ones.  A text close to the good ones compresses better with the first.
 The difference of the two sizes over their sum becomes a probability by logistic
-regression on documents that neither dictionary has seen.
+regression on documents that neither dictionary has seen.  On its own it ranks most pairs of
+a good and a bad text rightly; the regression also reads how far a text compresses at all,
+which tells repeated junk, and how short it is, which makes the difference less certain.
 """
 
 from __future__ import annotations
@@ -38,12 +39,13 @@ class QualityModel:
     weights: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
 
 
-def dictionary(passages: list[bytes]) -> bytes:
-    """A trained dictionary, or the passages themselves where they are too few to train one."""
+def dictionary(texts: list[bytes]) -> bytes:
+    """A dictionary trained on all passages of the texts, or the texts themselves where they are too few to train one."""
     try:
+        passages = [text[i : i + PASSAGE] for text in texts for i in range(0, len(text), PASSAGE)]
         return zstandard.train_dictionary(DICTIONARY_BYTES, passages).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(passages)[:DICTIONARY_BYTES]
+        return b"".join(texts)
 
 
 @lru_cache(maxsize=4)
@@ -99,8 +101,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Dictionaries and calibration from ``docs(doc_id, text)`` and ``labels(doc_id, quality)``.
 
     About ``TRAINING_ROWS`` rows of each label are used, chosen by a hash of the id;
-    half of them give a passage each for the dictionaries, the others calibrate on
-    whole texts.  Labels other than 0 and 1 are left out.  Unless both labels occur,
+    half of them train the dictionaries, the others calibrate, both with whole texts.  Labels other than 0 and 1 are left out.  Unless both labels occur,
     every text scores 0.5.
     """
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality")
@@ -112,10 +113,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     chosen = known.where(draw < share)  # about TRAINING_ROWS of each label, small enough to broadcast
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropna()
     sample = stored(sample.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))), "labelled")
-    first = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - PASSAGE, F.lit(1)))
-    passages = sample.where("half = 0").select("quality", F.substring("text", first, F.lit(PASSAGE)).alias("text"))
     texts: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in sorted(passages.collect()):
+    for row in sorted(sample.where("half = 0").select("quality", "text").collect()):
         texts[row.quality].append(row.text.encode("utf-8", "replace"))
     model = QualityModel(dictionary(texts[0]), dictionary(texts[1]))
     measured = sample.where("half = 1").select("quality", features_of(F.col("text"), model).alias("x")).collect()
