@@ -3,7 +3,8 @@
 The index is a Parquet table in buckets by digest, each sorted by digest.  A batch
 of documents is first reduced to one row per distinct digest; a sort-merge
 join with the index, which reads its buckets without a shuffle, finds the
-digests that are new, and these are appended.
+digests that are new, and these are appended.  Each digest carries the name of its batch, so a
+batch that is repeated because its result was never stored gets the same answer again.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.storage import read_table, stored
 from fleetlake.session import new_run_dir
 
-BUCKETS = 32
+BUCKETS = 64
 LARGE_GROUP = 10_000
 
 
@@ -31,37 +32,45 @@ class DigestIndex:
     """Digests already accepted, each with the id of the document that holds it.
 
     ``path`` is a folder on shared storage.  Opening it again, also in a later
-    session, continues the index found there; ``buckets`` must stay the same.
+    session, continues the index found there; ``buckets`` must stay the same.  It is also
+    the number of tasks that read the index, so choose it by the size the index will have.
+    ``close`` forgets the table but leaves its files.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark, self.buckets = spark, buckets
         self.table = f"digests_{uuid.uuid4().hex}"
         spark.sql(
-            f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
+            f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
 
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, groups: DataFrame) -> DataFrame:
+    def close(self) -> None:
+        self.spark.sql(f"DROP TABLE {self.table}")
+
+    def add(self, groups: DataFrame, batch: str) -> DataFrame:
         """Append the digests that the index lacks.
 
         Returns ``groups`` with ``is_new``, and with the ``keep_id`` of the index for the others.
+        Digests that an earlier try of the same batch has appended are new.
         """
-        held = self.rows().select("digest", F.col("keep_id").alias("held_id"), F.lit(True).alias("held"))
-        is_new = F.col("held").isNull()
+        held = self.rows().select("digest", F.col("keep_id").alias("held_id"), F.col("batch").alias("held"))
+        is_new = F.col("held").isNull() | (F.col("held") == batch)
         found = groups.hint("merge").join(held, "digest", "left").withColumns(
             {"is_new": is_new, "keep_id": F.when(is_new, F.col("keep_id")).otherwise(F.col("held_id"))}
         )
-        found = stored(found.drop("held", "held_id"), "known")
-        new = found.where("is_new").select("digest", "keep_id")
+        found = stored(found.drop("held_id"), "known")
+        new = found.where("held IS NULL").select("digest", "keep_id", F.lit(batch).alias("batch"))
         new.repartition(self.buckets, "digest").write.insertInto(self.table)
-        return found
+        return found.drop("held")
 
 
-def mark_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def mark_copies(
+    docs: DataFrame, index: DigestIndex, batch: str | None = None, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """Which documents stay: ``doc_id, keep_id, group_size, kept, digest``, one row per document.
 
     Of texts that are equal but for the case of A to Z, the largest id stays, unless
@@ -69,6 +78,9 @@ def mark_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", tex
     ``keep_id`` names that earlier document.  ``group_size`` counts equal texts in this
     batch.  Null texts count as empty, and null ids as smaller than others.  Of rows
     that repeat both id and text one is kept.  Only the two named columns are read.
+
+    Name the ``batch`` where it may have to be repeated: the index has its texts before the
+    caller has stored the result.  Without a name, texts of an earlier call are never new.
     """
     digests = stored(
         docs.select(
@@ -77,7 +89,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex, doc_id: str = "doc_id", tex
         "digests",
     )
     groups = digests.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size"))
-    known = index.add(groups.select("digest", F.col("last.doc_id").alias("keep_id"), F.col("last.row").alias("keep_row"), "group_size"))
+    known = index.add(groups.select("digest", F.col("last.doc_id").alias("keep_id"), F.col("last.row").alias("keep_row"), "group_size"), batch or uuid.uuid4().hex)
     total = known.agg(F.sum("group_size")).first()[0] or 0
     # No more than LARGE_GROUP groups can hold over a LARGE_GROUPth of the rows each.
     large = F.col("group_size") > max(LARGE_GROUP, total // LARGE_GROUP)
@@ -100,9 +112,9 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(chosen.select(key(F.col("digest"))), "_row", "left_semi").select(*docs.columns)
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The documents whose text is new, each text once, with all their columns."""
-    return one_row_each(docs, mark_copies(docs, index).where("kept"))
+def deduplicate(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
+    """The documents whose text is new, each text once, with all their columns; see ``mark_copies``."""
+    return one_row_each(docs, mark_copies(docs, index, batch).where("kept"))
 
 
 def new_index(spark: SparkSession) -> DigestIndex:
@@ -112,5 +124,7 @@ def new_index(spark: SparkSession) -> DigestIndex:
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the copy of its text that stays and the size of its group."""
-    marked = mark_copies(read_table(spark, tables_dir, "documents"), new_index(spark))
+    index = new_index(spark)
+    marked = mark_copies(read_table(spark, tables_dir, "documents"), index)
+    index.close()
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

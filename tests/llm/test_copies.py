@@ -32,6 +32,16 @@ def test_a_reopened_index_rejects_earlier_texts(spark, scratch_dir):
     assert DigestIndex(spark, path, 4).rows().count() == 3
 
 
+def test_a_repeated_batch_gets_the_same_answer(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "one"), (2, "two"), (3, "TWO")], "doc_id long, text string")
+    index = DigestIndex(spark, f"{scratch_dir}/index", 4)
+    first = {r.doc_id for r in deduplicate(docs.where("doc_id = 1"), index, "monday").collect()}
+    for _ in range(2):  # the first try stopped before its result was stored
+        assert first == {1} and {r.doc_id for r in deduplicate(docs, index, "tuesday").collect()} == {3}
+    assert index.rows().count() == 2
+    assert deduplicate(docs, index, "wednesday").isEmpty()
+
+
 def test_new_digests_join_the_index_without_shuffling_it(spark):
     index = new_index(spark)
     groups = spark.createDataFrame([(bytearray(b"a"), 1)], "digest binary, keep_id long")
