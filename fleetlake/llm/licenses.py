@@ -62,7 +62,9 @@ def stated_licenses(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         F.first("idf").alias("idf"), F.collect_list(F.struct("notice", "license", "w")).alias("uses")
     )
 
-    found = files.select("path", F.posexplode(notices_in(F.col("text"), F.col("path"))).alias("place", "passage"))
+    found = files.select("path", F.explode(notices_in(F.col("text"), F.col("path"))).alias("passage"))
+    # Files that share a path have passages of their own.  One that several hold is counted more often, which leaves cosines as they are.
+    found = found.withColumn("place", F.xxhash64("passage"))
     # The known notices have a few thousand terms, whatever the number of files.
     terms = term_counts(found, "path", "place").join(F.broadcast(by_term), "term", "left")
     unseen = F.log(F.lit(len(NOTICES) + 1.0)) + 1
@@ -86,7 +88,8 @@ def file_licenses(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     ``licensed_by`` is the path itself where the file states its licence, or the
     directory it inherits from; files without any licence have nulls.  Where a
     directory has several licence files the closest match counts.  Null texts are
-    read as empty; a null path gets a row with nulls.
+    read as empty; a null path gets a row with nulls.  Of several files under one path
+    the closest match counts.
     """
     own = stored(stated_licenses(files.where("path IS NOT NULL"), least), "stated-licenses")
     directory = F.regexp_replace("path", "(^|/)[^/]*$", "")

@@ -13,11 +13,13 @@ import numpy as np
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label map mark meter "
-    "nobr output progress q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
+    "nobr object output progress q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("button iframe noscript object option script select style svg template textarea title".split())
+UNSEEN = frozenset("button iframe noscript option script select style svg template textarea title".split())
 CLOSED_BY_BLOCK = frozenset("button option select textarea title".split())
+# Blocks that end an open drawing, whose own elements have other names.
+ENDS_SVG = frozenset("body blockquote center dd div dl dt h1 h2 h3 h4 h5 h6 head hr li menu ol p pre table ul".split())
 # An opening tag ends an open element of these kinds, up to the given container.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -70,6 +72,8 @@ class PageTree(HTMLParser):
         self.links = self.link_letters = 0
         self.unseen = ""
         self.feed(html)
+        if self.rawdata.startswith("<!--"):
+            self.rawdata = ""  # a comment without an end hides the rest of the page
         self.close()
         self.end_run()
 
@@ -95,6 +99,8 @@ class PageTree(HTMLParser):
             if tag == "br":
                 self.run.append(" ")
             return
+        if self.unseen == "svg" and tag in ENDS_SVG:
+            self.unseen = ""
         if self.unseen and (self.unseen not in CLOSED_BY_BLOCK or tag in UNSEEN):
             return
         self.unseen = tag if tag in UNSEEN else ""

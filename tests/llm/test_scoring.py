@@ -60,6 +60,17 @@ def test_main_text_of_stored_pages(spark, trees, small_tables):
         assert row.text == "\n".join(t for t in inside.texts if t)
 
 
+def test_unclosed_elements_hide_no_text():
+    cases = {
+        "<p>a<svg><title>t</title><g><text>drawn</text><p>b</p>c": ["a", "b", "c"],
+        "<p>a <object data=x>shown<p>b": ["a shown", "b"],
+        "<p>a<svg><path/></svg>b<p>c": ["a", "b", "c"],
+        "<p>a<!-- note <p>hidden": ["a"],
+        "<p>a<!-- note -->b": ["ab"],
+    }
+    assert {html: [t for t in PageTree(html).texts if t] for html in cases} == cases
+
+
 def test_broken_markup_gives_a_tree():
     for html in ("<p>a<p>b", "</div>x", "<li>a<li>b", "<table><td>a<td>b<tr><td>c", "<div>" * 3000 + "deep", "<p", "a<!--"):
         tree = PageTree(html)
@@ -93,6 +104,14 @@ def test_licences_are_stated_or_inherited(spark):
     assert len(found) == 8
 
 
+def test_files_under_one_path_are_compared_on_their_own(spark):
+    bsd = (Path(pyspark.__file__).parent / "licenses/LICENSE-py4j.txt").read_text()
+    texts = [bsd, "Some words on the licence of music, " * 40, bsd]
+    files = spark.createDataFrame([("a/LICENSE", t) for t in texts] + [("b/LICENSE", bsd)], "path string, text string")
+    mixed, alone = file_licenses(files).orderBy("path").collect()
+    assert (mixed.license, round(mixed.score, 6)) == (alone.license, round(alone.score, 6)) == ("BSD-3-Clause", round(alone.score, 6))
+
+
 GPL_HEADER = """Copyright (C) 2021 The authors
 
 This program is free software; you can redistribute it and/or modify
