@@ -20,17 +20,23 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return docs.where(quality.quality_score(F.col("text"), model) >= quality.THRESHOLD)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which a language is found; all that have letters if no row tells its language."""
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str, wanted: tuple[str, ...] = ()) -> DataFrame:
+    """Documents in which a language is found, which fills in a missing ``lang``; all that have
+    letters if no row tells its language.  ``wanted`` names the languages to keep, by default all."""
     model = language.learn_languages(docs.where(~language.held_out(4, 2)))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.languages_of(F.col("text"), model)["lang"] != language.UNDETERMINED)
+    main = F.array(language.languages_of(F.col("text"), model)["lang"])
+    found = docs.select("*", F.explode(F.filter(main, lambda name: name.isin(*(wanted or model.languages)))).alias("_main"))
+    return found.withColumn("lang", F.coalesce("lang", "_main")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return exact_dedup.deduplicate(docs, exact_dedup.new_index(spark))
+    index = exact_dedup.new_index(spark)
+    kept = exact_dedup.deduplicate(docs, index)
+    index.close()
+    return kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
