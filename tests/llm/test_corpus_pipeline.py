@@ -31,3 +31,6 @@ def test_texts_stay_without_known_or_main_language(spark, small_tables):
     mixed = spark.createDataFrame([*rows, (100, " ".join(parts.values()), None), (101, "5 !", None)], schema)
     kept = corpus_pipeline.keep_known_languages(spark, mixed, small_tables)
     assert {r.doc_id for r in kept.where("doc_id >= 100").collect()} == {100}
+    assert kept.where("lang IS NULL").isEmpty()
+    greek = corpus_pipeline.keep_known_languages(spark, mixed, small_tables, ("el",))
+    assert {r.lang for r in greek.where("doc_id < 100").collect()} == {"el"}
