@@ -390,3 +390,23 @@ SILENT_VEHICLES = """WITH heard AS (
 pairs AS (SELECT *, lead(silent_since) OVER (PARTITION BY vin ORDER BY silent_since) AS heard_again FROM heard)
 SELECT vin, silent_since, heard_again FROM pairs
 WHERE coalesce(heard_again, (SELECT max(requested_at) FROM ingest_batches)) - silent_since > INTERVAL 24 HOUR"""
+
+LAST_STATE_CHANGES = f"""WITH {SILVER_STEPS_CTE},
+ids AS (SELECT DISTINCT batch_id AS upto FROM telemetry_messages),
+kept AS (
+  SELECT ids.upto, steps.* FROM ids JOIN steps ON steps.batch_id <= ids.upto
+  QUALIFY row_number() OVER (PARTITION BY upto, vin, timestamp ORDER BY ingest_seq DESC) = 1
+),
+states AS (
+  SELECT upto, vin, max(ts_utc) AS last_reported_timestamp,
+         arg_max(frontLeftDoorState, ts_utc) FILTER (frontLeftDoorState IS NOT NULL) AS front_left_door_state,
+         arg_max(wipersState, ts_utc) FILTER (wipersState IS NOT NULL) AS wipers_state
+  FROM kept GROUP BY ALL
+),
+steps_of_vin AS (
+  SELECT *, row(last_reported_timestamp, front_left_door_state, wipers_state) AS now, lag(now) OVER w AS before, row_number() OVER w AS n
+  FROM states WINDOW w AS (PARTITION BY vin ORDER BY upto)
+)
+SELECT upto AS batch_id, vin, CASE WHEN n = 1 THEN 'new' ELSE 'changed' END AS change,
+       last_reported_timestamp, front_left_door_state, wipers_state
+FROM steps_of_vin WHERE n = 1 OR now IS DISTINCT FROM before"""
