@@ -5,6 +5,8 @@ newlines, no-break and ideographic spaces, so stripping uses an explicit class o
 every character that ``str.isspace`` accepts.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ WHITESPACE_CLASS = (
     r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The printable ASCII characters and their full-width forms.
+ASCII = "".join(map(chr, range(0x21, 0x7F)))
+FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
+
 _EDGES = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
 
@@ -26,3 +32,9 @@ def strip_unicode_space(col: Column) -> Column:
 def ends_with_space(col: Column) -> Column:
     """True when the text ends in one of the white-space characters above."""
     return col.rlike(rf"{WHITESPACE_CLASS}\z")
+
+
+def plain_vin(vin: Column | str) -> Column:
+    """A VIN without outer white space, with full-width letters as ASCII and a to z in upper case."""
+    narrow = strip_unicode_space(F.translate(vin, FULL_WIDTH, ASCII))
+    return F.translate(narrow, string.ascii_lowercase, string.ascii_uppercase)

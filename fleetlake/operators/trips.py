@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.text import strip_unicode_space
+from fleetlake.functions.text import plain_vin
 from fleetlake.operators.state import STATE_COLUMNS
 from fleetlake.operators.timeline import with_latest_fact, with_neighbour
 
@@ -18,8 +18,6 @@ HOURS = ("vin", "date", "hour")
 DEFAULT_GAP_SECONDS = 30 * 60
 EARTH_RADIUS_KM = 6371.0
 DEFAULT_MAX_KMH = 300.0
-FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
-ASCII = "".join(map(chr, range(0x21, 0x7F)))
 
 
 def _sessions(rows: DataFrame, keys: tuple[str, ...], gap_seconds: float) -> DataFrame:
@@ -111,9 +109,7 @@ def position_jumps(silver: DataFrame, max_kmh: float = DEFAULT_MAX_KMH) -> DataF
 
 def spelling_variants(silver: DataFrame) -> DataFrame:
     """Vehicles that occur under several spellings of one VIN, with the messages of each."""
-    narrow = strip_unicode_space(F.translate("vin", FULL_WIDTH, ASCII))
-    plain = F.translate(narrow, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    spellings = silver.groupBy("vin").agg(F.count(F.lit(1)).alias("messages")).withColumn("plain_vin", plain)
+    spellings = silver.groupBy("vin").agg(F.count(F.lit(1)).alias("messages")).withColumn("plain_vin", plain_vin("vin"))
     spellings = spellings.where("plain_vin != ''")
     shared = spellings.groupBy("plain_vin").agg(F.count(F.lit(1)).alias("_spellings")).where("_spellings > 1")
     return spellings.join(shared, "plain_vin").select("plain_vin", "vin", "messages")
