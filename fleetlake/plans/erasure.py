@@ -8,7 +8,6 @@ Silver.  A run that stopped can be repeated.  No other job may write, or read, i
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +18,7 @@ from fleetlake.operators.audits import quarantine
 from fleetlake.operators.ranking import DEFAULT_TOP_K, top_speeds_per_hour
 from fleetlake.plans.incremental import in_hours
 from fleetlake.plans.layers import LakePaths, refresh
-from fleetlake.session import new_run_dir
+from fleetlake.session import new_run_dir, path_exists
 from fleetlake.sinks.lake import LANDING, PARTITION_COLUMNS, replace_partitions, stored, write_snapshot
 from fleetlake.sinks.reports import write_speed_report
 from fleetlake.sinks.snapshots import current_version
@@ -39,10 +38,9 @@ def busiest_vehicle(bronze: DataFrame) -> str | None:
 
 def read_whole(spark: SparkSession, path: str, partitions: tuple[str, ...]) -> DataFrame | None:
     """All rows on storage with partition values as text; ``None`` if there is no such table."""
-    try:
-        found = spark.read.parquet(path).schema
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    found = spark.read.parquet(path).schema
     schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in partitions else f for f in found])
     return spark.read.schema(schema).parquet(path)
 

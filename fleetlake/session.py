@@ -68,6 +68,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever storage Spark reaches it."""
+    at, files = _hadoop_path(spark, path)
+    return files.exists(at)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run.
 

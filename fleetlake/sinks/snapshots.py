@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlake.session import path_exists
+
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
@@ -24,10 +25,9 @@ def current_version(spark: SparkSession, path: str) -> int | None:
 
     The numbers stand in the names of the marks, so no file is opened.
     """
-    try:
-        marks = spark.read.schema("published_at timestamp").parquet(f"{path}/published").inputFiles()
-    except AnalysisException:
+    if not path_exists(spark, f"{path}/published"):
         return None
+    marks = spark.read.schema("published_at timestamp").parquet(f"{path}/published").inputFiles()
     return max((int(found[1]) for found in (re.search(r"/version=(\d+)/", mark) for mark in marks) if found), default=None)
 
 
