@@ -384,13 +384,6 @@ FROM new LEFT JOIN old USING (vin)
 WHERE old.vin IS NULL OR row(new.last_reported_timestamp, new.front_left_door_state, new.wipers_state)
       IS DISTINCT FROM row(old.last_reported_timestamp, old.front_left_door_state, old.wipers_state)"""
 
-SILENT_VEHICLES = """WITH heard AS (
-  SELECT DISTINCT vin, requested_at AS silent_since FROM telemetry_messages JOIN ingest_batches USING (batch_id) WHERE vin <> ''
-),
-pairs AS (SELECT *, lead(silent_since) OVER (PARTITION BY vin ORDER BY silent_since) AS heard_again FROM heard)
-SELECT vin, silent_since, heard_again FROM pairs
-WHERE coalesce(heard_again, (SELECT max(requested_at) FROM ingest_batches)) - silent_since > INTERVAL 24 HOUR"""
-
 LAST_STATE_CHANGES = f"""WITH {SILVER_STEPS_CTE},
 ids AS (SELECT DISTINCT batch_id AS upto FROM telemetry_messages),
 kept AS (
