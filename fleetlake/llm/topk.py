@@ -20,10 +20,9 @@ from pyspark.sql.window import Window
 
 from fleetlake.llm.storage import read_table, stored
 
-SLICES = 4
+SLICES = 2
 QUERIES_AT_ONCE = 128
 NO_CUTOFF = -(1 << 63)
-EXACT_FLOAT = 1 << 53
 
 
 def whole_numbers(vector: Column) -> Column:
@@ -50,59 +49,75 @@ def packed(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(pack, "ids binary, cutoffs binary, matrix binary")
 
 
-def partial_scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Scores per slice, query and row, in whole numbers."""
-    width = min(queries.shape[1], rows.shape[1])
-    limit = int(np.abs(queries).max()) * int(np.abs(rows).max()) * width
-    kind = np.float64 if limit < EXACT_FLOAT else np.int64  # float products are faster, and exact up to there
-    cuts = np.linspace(0, width, SLICES + 1).astype(int)
-    return np.stack(
-        [(queries[:, a:b].astype(kind) @ rows[:, a:b].astype(kind).T).astype(np.int64) for a, b in zip(cuts, cuts[1:], strict=False)]
-    )
+def exact_kind(queries: np.ndarray, rows: np.ndarray) -> type:
+    """The fastest number type that holds every sum of products exactly."""
+    largest = [max(int(x.max()), -int(x.min())) for x in (queries, rows)]
+    limit = largest[0] * largest[1] * min(queries.shape[1], rows.shape[1])
+    return np.float32 if limit < 1 << 24 else np.float64 if limit < 1 << 53 else np.int64
+
+
+def partial_scores(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+    """A table of queries x rows with the scores of each slice."""
+    cuts = np.linspace(0, min(queries.shape[1], rows.shape[1]), SLICES + 1).astype(int)
+    return [queries[:, a:b] @ rows[:, a:b].T for a, b in zip(cuts, cuts[1:], strict=False)]
+
 
+def best_of_lists(parts: list[np.ndarray], cutoffs: np.ndarray, k: int) -> np.ndarray:
+    """Phase 1: at least the k best entries of every slice's list.
 
-def reached_in_lists(parts: np.ndarray, cutoffs: np.ndarray, k: int) -> np.ndarray:
-    """Phase 1: the k best entries of every slice's list."""
-    chosen = np.zeros(parts.shape[1:], bool)
+    Each list is cut into stretches; k entries or more reach the k-th highest of their maxima.
+    """
+    size = parts[0].shape[1]
+    stretches = np.arange(0, size, max(1, size // (8 * k)))
+    place = max(0, len(stretches) - k)
+    chosen = np.zeros(parts[0].shape, bool)
     for part in parts:
-        best = np.argpartition(-part, min(k, part.shape[1]) - 1, axis=1)[:, :k]
-        np.put_along_axis(chosen, best, True, axis=1)
+        maxima = np.maximum.reduceat(part, stretches, axis=1)
+        chosen |= part >= np.partition(maxima, place, axis=1)[:, place, None]
     return chosen
 
 
-def reached_by_cutoff(parts: np.ndarray, cutoffs: np.ndarray, k: int) -> np.ndarray:
-    """Phase 2: rows with an equal share of the cutoff in some slice, and 3: whose full score reaches it."""
-    chosen = (parts >= cutoffs[:, None] / len(parts)).any(axis=0)
-    return chosen & (parts.sum(axis=0) >= cutoffs[:, None])
+def reaching_a_share(parts: list[np.ndarray], cutoffs: np.ndarray, k: int) -> np.ndarray:
+    """Phase 2: entries that reach an equal share of the cutoff in some slice's list."""
+    shares = (cutoffs // len(parts)).astype(parts[0].dtype)[:, None]
+    return np.logical_or.reduce([part >= shares for part in parts])
 
 
 def best_entries(queries: DataFrame, rows: DataFrame, k: int, choose: Callable) -> DataFrame:
-    """``query_id, vec_id, score``: the k best ids among each block's chosen rows per query, smaller ids first among equals."""
+    """``query_id, vec_id, score``: the k best ids among each block's chosen rows per query, smaller ids first among equals.
+
+    Full scores are added up for chosen rows alone.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in batch.to_pylist():
-                q_ids, ids = (np.frombuffer(pair[c], np.int64) for c in ("q_ids", "ids"))
-                cutoffs = np.frombuffer(pair["q_cutoffs"], np.int64)
-                q_matrix = np.frombuffer(pair["q_matrix"], np.int64).reshape(len(q_ids), -1)
+            for pair in range(batch.num_rows):
+                q_ids, q_cutoffs, q_matrix, ids, matrix = (
+                    np.frombuffer(batch[c][pair].as_buffer(), np.int64) for c in ("q_ids", "q_cutoffs", "q_matrix", "ids", "matrix")
+                )
                 order = np.argsort(ids, kind="stable")
-                ids, matrix = ids[order], np.frombuffer(pair["matrix"], np.int64).reshape(len(ids), -1)[order]
+                ids, matrix, q_matrix = ids[order], matrix.reshape(len(ids), -1)[order], q_matrix.reshape(len(q_ids), -1)
+                kind = exact_kind(q_matrix, matrix)
+                matrix, q_matrix = matrix.astype(kind), q_matrix.astype(kind)
                 item = np.searchsorted(ids, ids)  # the same for rows that share an id
                 for start in range(0, len(q_ids), QUERIES_AT_ONCE):
-                    some = slice(start, start + QUERIES_AT_ONCE)
-                    parts = partial_scores(q_matrix[some], matrix)
-                    others = ids != q_ids[some, None]
-                    parts[:, ~others] = NO_CUTOFF // (2 * SLICES)
-                    chosen = choose(parts, cutoffs[some], k + 1) & others
-                    at, row = np.nonzero(chosen)
-                    score = parts.sum(axis=0)[at, row]
+                    asked, cutoffs = (x[start : start + QUERIES_AT_ONCE] for x in (q_ids, q_cutoffs))
+                    parts = partial_scores(q_matrix[start : start + QUERIES_AT_ONCE], matrix)
+                    own = np.searchsorted(ids, asked), np.searchsorted(ids, asked, "right")
+                    for i in np.flatnonzero(own[0] < own[1]):
+                        for part in parts:
+                            part[i, own[0][i] : own[1][i]] = NO_CUTOFF // (2 * SLICES)
+                    at, row = np.divmod(np.flatnonzero(choose(parts, cutoffs, k)), len(ids))
+                    score = sum(part[at, row].astype(np.int64) for part in parts)
+                    kept = (score >= cutoffs[at]) & (ids[row] != asked[at])
+                    at, row, score = at[kept], row[kept], score[kept]
                     ranked = np.lexsort((row, -score, at))
                     at, row, score = at[ranked], row[ranked], score[ranked]
                     firsts = np.sort(np.unique(at * len(ids) + item[row], return_index=True)[1])
                     at, row, score = at[firsts], row[firsts], score[firsts]
                     place = np.arange(len(at)) - np.searchsorted(at, at)
                     kept = place < k
-                    columns = [q_ids[some][at[kept]], ids[row[kept]], score[kept]]
+                    columns = [asked[at[kept]], ids[row[kept]], score[kept]]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
     named = packed(queries).select(*(F.col(c).alias(f"q_{c}") for c in ("ids", "cutoffs", "matrix")))
@@ -130,10 +145,10 @@ def search(vectors: DataFrame, queries: Column, k: int, vec_id: str = "vec_id",
     usable = stored(usable.dropna(subset=["id", "vector"]), "vectors")
     rows, asked = usable.drop("_query"), usable.where("_query").drop("_query")
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = best_entries(asked, rows, k, reached_in_lists).withColumn("rank", F.row_number().over(ranked))
+    first = best_entries(asked, rows, k, best_of_lists).withColumn("rank", F.row_number().over(ranked))
     cutoffs = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("found"))
     informed = asked.join(cutoffs, "id", "left").withColumn("cutoff", F.coalesce("found", "cutoff")).drop("found")
-    found = best_entries(stored(informed, "queries"), rows, k, reached_by_cutoff)
+    found = best_entries(stored(informed, "queries"), rows, k, reaching_a_share)
     return (
         found.withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") <= k)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.packing import bucket_limits, count_tokens, encoding, pack, ranks_bytes
 from fleetlake.llm.sharding import place, shard_rows
-from fleetlake.llm.topk import search
+from fleetlake.llm.topk import best_of_lists, exact_kind, partial_scores, reaching_a_share, search
 
 
 def test_shards_are_level_and_slots_gapless(spark):
@@ -101,3 +101,26 @@ def test_repeated_rows_take_one_place_in_the_answer(spark):
     for parts in (1, 4):
         found = search(vectors.repartition(parts), F.col("vec_id") == 0, 5).orderBy("rank").collect()
         assert [(r.rank, r.vec_id) for r in found] == [(1, 3), (2, 1), (3, 2), (4, 4), (5, 5)]
+
+
+def test_search_adds_up_few_full_scores_and_misses_no_match():
+    rng = np.random.default_rng(5)
+    queries, rows = (rng.integers(-90, 90, (n, 64)) for n in (40, 5_000))
+    kind = exact_kind(queries, rows)
+    parts = partial_scores(queries.astype(kind), rows.astype(kind))
+    scores = queries @ rows.T
+    assert (sum(part.astype(np.int64) for part in parts) == scores).all()
+    listed = best_of_lists(parts, np.empty(0), 5)
+    for part in parts:
+        assert np.take_along_axis(listed, np.argsort(-part, axis=1)[:, :5], axis=1).all()
+    cutoffs = np.sort(np.where(listed, scores, scores.min()), axis=1)[:, -5]
+    chosen = reaching_a_share(parts, cutoffs, 5)
+    assert chosen[scores >= cutoffs[:, None]].all() and chosen.mean() < 0.1
+
+
+def test_large_components_are_multiplied_exactly():
+    for size, kind in ((100, np.float32), (1 << 20, np.float64), (1 << 28, np.int64)):
+        rows = np.array([[size, -size, 1], [size - 1, 1, size]])
+        assert exact_kind(rows, rows) is kind
+        found = sum(part.astype(np.int64) for part in partial_scores(rows.astype(kind), rows.astype(kind)))
+        assert (found == rows @ rows.T).all()
