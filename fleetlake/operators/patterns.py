@@ -3,7 +3,8 @@
 A scan is one narrow pass over the table: every (rule, column) pair becomes a
 guarded struct in an array, the array keeps only the pairs whose pattern
 matches, and ``explode`` emits one row per hit.  Patterns stay literals, so the
-JVM compiles each once per task, and nothing shuffles.
+JVM compiles each once per task, and nothing shuffles.  Of a long list of rules, a
+value meets only those with a word that it holds, see ``fleetlake.operators.rule_words``.
 
 Matching is case-insensitive with Unicode character classes and unanchored
 (Java's ``find``).  Null values never match.  The reported ``pattern`` is the
@@ -18,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.operators.rule_words import likely_rules, needed_words, word_index
+
 # The built-in rule: two single quotes with only non-quote characters between
 # them, a semicolon, or one of eleven SQL keywords as a whole word.
 DEFAULT_PATTERN = (
@@ -25,8 +28,9 @@ DEFAULT_PATTERN = (
 )
 MATCH_FLAGS = "(?iU)"
 
-# Rules matched in one pass over the table; more take further passes, so that the
-# generated expressions stay small.
+# Rules matched one by one in a pass over the table, so that the generated expressions
+# stay small.  Longer lists are matched by the words they need; rules that tell none take
+# a further pass for each such number.
 RULES_PER_PASS = 200
 
 
@@ -51,6 +55,17 @@ def _require_columns(df: DataFrame, rules: list[ScanRule]) -> None:
         raise ValueError(f"scan columns not in the table: {unknown}")
 
 
+def _scan_by_words(df: DataFrame, rules: list[tuple[ScanRule, tuple[str, ...]]], extra: tuple[str, ...]) -> DataFrame:
+    """The hits of rules that each need one of some words, in one pass."""
+    index = word_index(df.sparkSession, [(r.rule_id, name, r.pattern, words) for r, words in rules for name in r.columns])
+    names = sorted({name for rule, _ in rules for name in rule.columns})
+    texts = F.array(*[F.struct(F.lit(name).alias("column"), F.col(name).cast("string").alias("value")) for name in names])
+    kept = F.struct(*extra) if extra else F.lit(None)
+    values = df.select(F.explode(texts).alias("_text"), kept.alias("_kept")).select("_text.*", "_kept")
+    hits = likely_rules(values, index).where(F.rlike("value", F.concat(F.lit(MATCH_FLAGS), "pattern")))
+    return hits.select("rule_id", "column", "value", "pattern", *(F.col("_kept")[name].alias(name) for name in extra))
+
+
 def scan(df: DataFrame, rules: list[ScanRule], extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per (rule, column, matching row): ``rule_id, column, value, pattern`` plus ``extra``.
 
@@ -58,7 +73,11 @@ def scan(df: DataFrame, rules: list[ScanRule], extra: tuple[str, ...] = ()) -> D
     """
     _require_columns(df, rules)
     if len(rules) > RULES_PER_PASS:
-        passes = [scan(df, rules[i : i + RULES_PER_PASS], extra) for i in range(0, len(rules), RULES_PER_PASS)]
+        words = {rule: needed_words(rule.pattern) for rule in rules}
+        others = [rule for rule in rules if not words[rule]]
+        passes = [scan(df, others[i : i + RULES_PER_PASS], extra) for i in range(0, len(others), RULES_PER_PASS)]
+        if len(others) < len(rules):
+            passes.append(_scan_by_words(df, [(rule, words[rule]) for rule in rules if words[rule]], extra))
         return reduce(DataFrame.unionAll, passes)
     hits = []
     for rule in rules:

@@ -3,6 +3,7 @@
 import pytest
 
 from fleetlake.operators.patterns import DEFAULT_PATTERN, ScanRule, detect_sql_injection, rules_from_table, scan
+from fleetlake.operators.rule_words import needed_words
 from fleetlake.sinks.reports import write_violation_report
 from fleetlake.sources.reports import read_violation_report
 
@@ -59,3 +60,46 @@ def test_empty_report_has_header(spark, scratch_dir):
     text = "".join(open(p).read() for p in glob.glob(f"{scratch_dir}/empty/*.csv"))
     assert text.strip() == "column,value,pattern"
     assert read_violation_report(spark, f"{scratch_dir}/empty").count() == 0
+
+
+@pytest.mark.parametrize(
+    ("pattern", "words"),
+    [
+        (DEFAULT_PATTERN, ()),  # a semicolon alone matches
+        (r"\b(?:SLEEP|WAITFOR|PG_SLEEP)\b", ("pg_sleep", "sleep", "waitfor")),
+        (r"(drop|alter)\s+tables?", ("table",)),
+        (r"load_files?\s*\(", ("load_file",)),
+        (r"(?:select)?from+x", ("from",)),
+        (r"(?:select)*?from", ("from",)),
+        (r"(?:(?:union|join)\s)+?a", ("join", "union")),
+        (r"((insert|x) into)?\(values\)", ("values",)),
+        (r"abc{0,1}defg{2}", ("def",)),
+        (r"[abc]def[^\]xyz]", ("def",)),
+        (r"select|fr", ()),
+        (r"\x41bcd", ()), (r"\p{Alpha}", ()), (r"\Qa?\Ebcd", ()), (r"(?x)a #comment", ()), (r"(?!union)x", ()),
+        (r"[]abc]def", ()), (r"[a[xyz]]def", ()), (r"(abc)\12def", ()), (r"\\table", ("table",)), ("", ()),
+    ],
+)
+def test_words_that_a_pattern_needs(pattern, words):
+    assert needed_words(pattern) == words
+
+
+def test_long_rule_lists_give_the_hits_of_single_rules(spark):
+    """Made-up rules of many forms: the index must find what matching each rule alone finds."""
+    forms = [r"\b(?:word{0}|term{0})\b", r"call{0}\s*\(", r"(?:a|b)?key{0}s?", r"sık{0}", r"x{0};|;{0}x", r"mask{0}"]
+    rules = [ScanRule(i, forms[i % len(forms)].format(i % 50), ("vin", "model") if i % 2 else ("vin",)) for i in range(600)]
+    texts = [
+        "word6 term6 WORD12", "Call1 (", "call7(x)", "KEY2", "bkey8s key14", "SIK3 s\u0131k9", "x4;", ";10x", "ma\u017f\u212a5 MASK11",
+        "", None, "clean", "wor", "word600", "a" * 60_000 + " term18",
+    ]
+    df = spark.createDataFrame([(i, t, texts[-1 - i]) for i, t in enumerate(texts)] * 2, "ingest_seq int, vin string, model string")
+    got = sorted(map(tuple, scan(df, rules, ("ingest_seq",)).collect()))
+    alone = [row for i in range(0, len(rules), 200) for row in scan(df, rules[i : i + 200], ("ingest_seq",)).collect()]
+    assert got == sorted(map(tuple, alone)) and len({row[0] for row in got}) > 50
+
+
+def test_thousands_of_rules_take_one_scan(spark, scratch_dir):
+    spark.createDataFrame([("drop1999 x",), ("clean",)], "vin string").write.parquet(f"{scratch_dir}/rows")
+    hits = scan(spark.read.parquet(f"{scratch_dir}/rows"), [ScanRule(i, rf"\bdrop{i}\b", ("vin",)) for i in range(2000)])
+    assert [r.rule_id for r in hits.collect()] == [1999]
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
