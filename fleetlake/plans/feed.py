@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.bronze import land_bronze, usable_event_millis
 from fleetlake.operators.running import running_before
 from fleetlake.plans.layers import LakePaths, land_messages
-from fleetlake.session import new_run_dir
+from fleetlake.session import new_run_dir, scratch_dir
 from fleetlake.sinks.lake import write_landing, write_snapshot
 from fleetlake.sources import feed
 from fleetlake.sources.lake import read_bronze
@@ -20,9 +20,8 @@ from fleetlake.sources.tables import read_feed_responses
 POLL_LOG_SCHEMA = "response_id bigint, received bigint, first_seq bigint"
 
 
-def parsed_once(responses: DataFrame) -> DataFrame:
-    """The rows of ``parse_responses``, stored so that no body is parsed twice."""
-    path = new_run_dir(responses.sparkSession, "parsed-responses")
+def parsed_once(responses: DataFrame, path: str) -> DataFrame:
+    """The rows of ``parse_responses``, stored at ``path`` so that no body is parsed twice."""
     feed.parse_responses(responses).write.parquet(path)
     return responses.sparkSession.read.schema(feed.PARSED_SCHEMA).parquet(path)
 
@@ -33,7 +32,7 @@ def land_feed_responses(responses: DataFrame, lake: LakePaths, mode: str = "erro
     Rejections of earlier runs stay.  Fields that messages have no column for land in a
     table beside Bronze.  Returns the rejected responses.
     """
-    parsed = parsed_once(responses)
+    parsed = parsed_once(responses, new_run_dir(responses.sparkSession, "parsed-responses"))
     land_messages(feed.messages_from_responses(parsed), lake.bronze, mode=mode)
     undeclared_values(parsed).write.mode("append").parquet(lake.undeclared)
     rejected = feed.rejections(parsed)
@@ -58,19 +57,20 @@ def land_polls(spark: SparkSession, polls: DataFrame, lake: LakePaths) -> None:
     last = read_poll_log(spark, lake).agg(F.max("response_id").alias("id"), F.max(F.col("first_seq") + F.col("received")).alias("seq")).first()
     landing = 0 if last.id is None else last.id + 1
     new = polls if last.id is None else polls.where(F.col("response_id") > last.id)
-    parsed = parsed_once(new)
-    received = parsed.where("position < 0").select("response_id", "received")
-    log = running_before(received, "response_id", "received", "before", F.sum).select(
-        "response_id", "received", (F.coalesce("before", F.lit(0)) + F.lit(last.seq or 0)).alias("first_seq")
-    )
-    run_dir = new_run_dir(spark, "poll-log")
-    log.write.parquet(run_dir)
-    log = spark.read.schema(POLL_LOG_SCHEMA).parquet(run_dir)
-    numbered = feed.elements(parsed).drop("received").join(log, "response_id")
-    messages = feed.messages_from_elements(numbered, F.col("first_seq") + F.col("position"))
-    write_landing(land_bronze(messages), lake.bronze, landing)
-    write_snapshot(feed.rejections(parsed), f"{lake.root}/rejected_polls/landing={landing}")
-    if not log.isEmpty():
+    with scratch_dir(spark, "polls") as scratch:
+        parsed = parsed_once(new, f"{scratch}/parsed")
+        received = parsed.where("position < 0").select("response_id", "received")
+        log = running_before(received, "response_id", "received", "before", F.sum).select(
+            "response_id", "received", (F.coalesce("before", F.lit(0)) + F.lit(last.seq or 0)).alias("first_seq")
+        )
+        log.write.parquet(f"{scratch}/log")
+        log = spark.read.schema(POLL_LOG_SCHEMA).parquet(f"{scratch}/log")
+        if log.isEmpty():
+            return
+        numbered = feed.elements(parsed).drop("received").join(log, "response_id")
+        messages = feed.messages_from_elements(numbered, F.col("first_seq") + F.col("position"))
+        write_landing(land_bronze(messages), lake.bronze, landing)
+        write_snapshot(feed.rejections(parsed), f"{lake.root}/rejected_polls/landing={landing}")
         write_snapshot(log, f"{log_path}/landing={landing}")
 
 

@@ -7,9 +7,12 @@ import os
 
 import pytest
 
-from fleetlake.plans.feed import ingest_http_feed
-from fleetlake.sources.http_feed import FeedError, check_body, read_http_feed, request_url
+from fleetlake.plans.feed import ingest_http_feed, land_polls, read_poll_log, read_rejected_polls
+from fleetlake.plans.layers import LakePaths
+from fleetlake.sources.http_feed import FeedError, check_body, read_http_feed, read_http_feed_stream, request_url
 from fleetlake.sources.lake import read_bronze
+from fleetlake.sources.stream import read_response_stream
+from fleetlake.streaming import lake_stream
 
 # Made-up messages for the test; the third has an unusable time, the fourth a text speed.
 MESSAGES = [
@@ -70,3 +73,48 @@ def test_polled_messages_land_in_bronze(spark, scratch_dir):
                               ("V4", 1700007200000, 12.5, 0)])
     seqs = [r.ingest_seq for r in bronze.collect()]
     assert len(set(seqs)) == len(seqs)
+
+
+def test_each_poll_of_a_stream_lands_once(spark, scratch_dir, monkeypatch):
+    good = _saved(scratch_dir, "feed.json", json.dumps(MESSAGES))
+    bad = _saved(scratch_dir, "cut.json", "[1, 2")
+    missing = "file://" + os.path.join(scratch_dir, "missing.json")
+    lake, answers = LakePaths(os.path.join(scratch_dir, "lake")), os.path.join(scratch_dir, "answers")
+
+    def poll() -> int:
+        """Poll once more; returns the number of polls saved so far."""
+        polls = read_http_feed_stream(spark, [good, bad, missing], amount=4)
+        lake_stream.save_answers_stream(polls, answers, os.path.join(scratch_dir, "saving")).awaitTermination()
+        saved = [r.response_id for r in spark.read.parquet(answers).collect()]
+        assert len(set(saved)) == len(saved)
+        return len(saved) // 3
+
+    def land() -> list[int]:
+        lake_stream.land_answers_stream(read_response_stream(spark, answers), lake, os.path.join(scratch_dir, "landing")).awaitTermination()
+        return landed()
+
+    def landed() -> list[int]:
+        return sorted(r.ingest_seq for r in read_bronze(spark, lake.bronze).collect())
+
+    def arrivals(polls: int) -> list[int]:
+        return [4 * i + k for i in range(polls) for k in (0, 1, 3)]
+
+    assert poll() == 1 and land() == arrivals(1)
+    # Spark stops after saving a poll, but before it notes that it did.
+    assert poll() == 2
+    for note in ("1", ".1.crc"):
+        os.remove(os.path.join(scratch_dir, "saving", "commits", note))
+    assert poll() in (2, 3)
+
+    def land_and_stop(*args):
+        land_polls(*args)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lake_stream, "land_polls", land_and_stop)
+        with pytest.raises(Exception, match="stopped for the test"):
+            land()
+    polls = poll()
+    assert land() == arrivals(polls) and read_poll_log(spark, lake).count() == 3 * polls
+    reasons = [r.reason for r in read_rejected_polls(spark, lake).collect()]
+    assert sorted(reasons) == ["invalid_json"] * polls + ["timeout"] * polls
