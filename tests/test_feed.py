@@ -140,6 +140,15 @@ def test_polls_are_numbered_on_over_several_runs(spark, scratch_dir):
     ]
 
 
+def test_a_feed_without_polls_leaves_an_empty_bronze(spark, scratch_dir):
+    lake = LakePaths(f"{scratch_dir}/lake")
+    for _ in range(2):
+        land_polls(spark, _responses(spark, []), lake)
+    assert read_bronze(spark, lake.bronze).isEmpty() and read_rejected_polls(spark, lake).isEmpty()
+    land_polls(spark, _responses(spark, [(1, 200, '[{"timestamp": 1}]')]), lake)
+    assert [r.ingest_seq for r in read_bronze(spark, lake.bronze).collect()] == [0]
+
+
 def test_rejections_are_kept_and_a_full_target_is_refused(spark, scratch_dir):
     lake = LakePaths(f"{scratch_dir}/lake")
     land_feed_responses(_responses(spark, [(1, 200, '[{"timestamp": 1}]'), (2, None, None)]), lake)
