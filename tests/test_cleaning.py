@@ -1,5 +1,7 @@
 """Bronze landing and the Silver cleaning steps on hand-made rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from fleetlake.operators.cleaning import (
     normalize_gear,
     trim_manufacturer,
 )
-from fleetlake.sinks.lake import write_silver
+from fleetlake.sinks.lake import PART, PARTITION_COLUMNS, gather_by_hour, write_silver
 from tests.rows import message, messages, seq
 
 
@@ -97,3 +99,15 @@ def test_result_ignores_input_partitioning(spark):
     assert one == many
     again = sorted(tuple(r) for r in build_silver(build_silver(land_bronze(df))).collect())
     assert again == one
+
+
+def test_rows_gathered_by_hour_are_not_moved_again(spark):
+    rows = [message(i, vin=f"V{i % 20}", ts=str(1740787200000 + i // 30)) for i in range(60)]
+    rows += [message(100 + i, vin=f"V{i}", ts="1740794400000") for i in range(5)]
+    bronze = land_bronze(messages(spark, rows))
+    gathered = gather_by_hour(bronze, bronze, rows_per_part=20)
+    parts = {hour: {r[PART] for r in gathered.where(f"hour = {hour}").collect()} for hour in (0, 2)}
+    assert len(parts[0]) > 1 and parts[2] == {0}
+    kept = dedupe_keep_last(gathered, gathered_by=(*PARTITION_COLUMNS, PART))
+    assert not re.search(r"hashpartitioning\([^)]*vin#", kept._jdf.queryExecution().executedPlan().toString())
+    assert sorted(kept.drop(PART).collect()) == sorted(dedupe_keep_last(bronze).collect())
