@@ -3,8 +3,10 @@
 Counts are stored on a logarithmic scale: a word or pair of words at level 5 is entered
 five times, as its levels 1 to 5.  A count is read back by asking for level 1, 2, 3, ...
 until the filter says no.  The filter has a fixed size, so it can be sent to every worker
-however large the corpus is; where not all pairs fit, the most frequent ones are kept,
-and a pair that isn't found counts through its second word alone.
+however large the corpus is.  Where not all words and pairs fit, it holds the most frequent
+ones and the others stay in a table with their exact counts, which is joined with the tokens
+that need it.  A second filter tells most of these from tokens that no table knows.
+A pair counts if it occurs twice; any other one counts through its second word alone.
 
 Words are runs of characters other than ASCII white space, with A to Z in lower case.
 Each text ends with one more token.  Words and pairs are known by 63-bit hashes.
@@ -29,6 +31,7 @@ from fleetlake.llm.storage import read_table, stored
 
 BLOCKS = 256
 BLOCK_BITS = 1 << 20
+IN_BLOCK = np.uint64(BLOCK_BITS - 1)
 BITS_PER_ENTRY = 10
 PROBES = 6
 LEVEL_BASE = 1.5
@@ -37,6 +40,7 @@ CONTEXT_WEIGHT = 200.0
 CHARS_AT_ONCE = 8_000_000
 LEAST_PAIR = 2
 END = np.uint64(0x9E3779B97F4A7C14)
+UNSETTLED = ["pair", "word", "before", "n_pair", "n_word"]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -48,7 +52,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, text after text, and the place after each text's end token."""
-    words = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), r"[\x20\x09-\x0D]+")
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
     text = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
     coded = words.flatten().dictionary_encode()
     spelled = coded.dictionary.cast(pa.binary()).to_pylist()
@@ -84,7 +88,7 @@ def level_counts() -> np.ndarray:
 def bit_places(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The first bit of a gram's entry for a level and the step to the next ones, inside its block."""
     entry = mixed(grams + np.uint64(level * 0xD1B54A32D192ED03 % (1 << 64)))
-    return entry % np.uint64(BLOCK_BITS), (entry >> np.uint64(32)) % np.uint64(BLOCK_BITS) | np.uint64(1)
+    return entry & IN_BLOCK, (entry >> np.uint64(32)) & IN_BLOCK | np.uint64(1)
 
 
 def block_of(grams: np.ndarray) -> np.ndarray:
@@ -97,35 +101,46 @@ def build_block(grams: np.ndarray, levels: np.ndarray) -> bytes:
     for level in range(1, int(levels.max(initial=0)) + 1):
         at, step = bit_places(grams[levels >= level], level)
         for i in range(PROBES):
-            bits[(at + np.uint64(i) * step) % np.uint64(BLOCK_BITS)] = True
+            bits[(at + np.uint64(i) * step) & IN_BLOCK] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def found_at(bits: np.ndarray, grams: np.ndarray, asked: np.ndarray, level: int) -> np.ndarray:
+    """Those of the places ``asked`` whose gram the filter holds at a level."""
+    start = block_of(grams[asked]) * (BLOCK_BITS // 8)
+    at, step = bit_places(grams[asked], level)
+    for i in range(PROBES):
+        place = ((at + np.uint64(i) * step) & IN_BLOCK).view(np.int64)
+        found = (bits[start + (place >> 3)] >> (place & 7).astype(np.uint8)) & 1 == 1
+        asked, start, at, step = asked[found], start[found], at[found], step[found]
+    return asked
+
+
 def read_levels(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """The level of every gram, by asking for one level after the other."""
     levels = np.zeros(len(grams), np.int64)
     asked = np.arange(len(grams))
-    start = block_of(grams) * (BLOCK_BITS // 8)
     level = 0
     while len(asked):
         level += 1
-        at, step = bit_places(grams[asked], level)
-        for i in range(PROBES):
-            place = ((at + np.uint64(i) * step) % np.uint64(BLOCK_BITS)).astype(np.int64)
-            found = (bits[start[asked] + (place >> 3)] >> (place & 7).astype(np.uint8)) & 1 == 1
-            asked, at, step = asked[found], at[found], step[found]
+        asked = found_at(bits, grams, asked, level)
         levels[asked] = level
     return levels
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The filter and the exact counts of common words, both sent to workers; exact counts
-    of the other words as a table; and the number of all training tokens and of distinct ones."""
+    """What is sent to workers: the filter, the one that tells which grams ``rest`` may hold, and
+    the exact counts of common words.  As tables: exact counts of the other words, and of the words
+    and pairs that the filter has no room for; ``looked_up`` names the grams of a token that can be
+    among these.  And the number of all training tokens and of distinct ones."""
 
     bits: Broadcast
+    rest_bits: Broadcast
     common: Broadcast
     rare: DataFrame
+    rest: DataFrame
+    looked_up: tuple[str, ...]
     tokens: int
     distinct: int
 
@@ -157,16 +172,8 @@ def least_level(histogram: dict[int, int], entries: int) -> int:
     return 1
 
 
-def learn_ngrams(docs: DataFrame, text: str = "text") -> NgramModel:
-    """The model of all texts of ``docs``; null texts count as empty."""
-    spark = docs.sparkSession
-    counts = stored(gram_counts(docs, text).withColumn("level", level_of(F.col("n"))), "ngrams")
-    is_word = F.col("gram") % 2 == 0
-    rows = counts.groupBy(is_word.alias("word"), "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
-    words, pairs = ({r.level: r.grams for r in rows if r.word == kind} for kind in (True, False))
-    entries = BLOCKS * BLOCK_BITS // BITS_PER_ENTRY
-    from_word = least_level(words, entries // 2)
-    from_pair = least_level(pairs, entries - sum(level * n for level, n in words.items() if level >= from_word))
+def filter_bits(grams: DataFrame) -> np.ndarray:
+    """The filter that holds every ``gram`` at its ``level``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = pa.Table.from_batches(batches)
@@ -179,39 +186,107 @@ def learn_ngrams(docs: DataFrame, text: str = "text") -> NgramModel:
         return pa.array(block_of(grams.to_numpy().view(np.uint64)), pa.int32())
 
     # Hashes spread evenly over the blocks, and no block gets more than its share of entries.
-    kept = counts.where(F.col("level") >= F.when(is_word, from_word).otherwise(from_pair)).select("gram", "level")
-    made = kept.groupBy(blocks("gram").alias("at")).applyInArrow(build, "block long, bits binary").collect()
+    made = grams.select("gram", "level").groupBy(blocks("gram").alias("at")).applyInArrow(build, "block long, bits binary")
     bits = np.zeros((BLOCKS, BLOCK_BITS // 8), np.uint8)
-    for row in made:
+    for row in made.collect():
         bits[row.block] = np.frombuffer(row.bits, np.uint8)
+    return bits.reshape(-1)
+
+
+def learn_ngrams(docs: DataFrame, text: str = "text") -> NgramModel:
+    """The model of all texts of ``docs``; null texts count as empty."""
+    spark = docs.sparkSession
+    counts = stored(gram_counts(docs, text).withColumn("level", level_of(F.col("n"))), "ngrams")
+    is_word = F.col("gram") % 2 == 0
+    rows = counts.groupBy(is_word.alias("word"), "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
+    words, pairs = ({r.level: r.grams for r in rows if r.word == kind} for kind in (True, False))
+    entries = BLOCKS * BLOCK_BITS // BITS_PER_ENTRY
+    from_word = least_level(words, entries // 2)
+    from_pair = least_level(pairs, entries - sum(level * n for level, n in words.items() if level >= from_word))
+    in_filter = F.col("level") >= F.when(is_word, from_word).otherwise(from_pair)
+    bits = filter_bits(counts.where(in_filter))
+
+    left_words, left_pairs = (sum(n for level, n in grams.items() if level < least) for grams, least in ((words, from_word), (pairs, from_pair)))
+    rest = counts.where(~in_filter).select("gram", "n")
+    if left_words + left_pairs <= entries:
+        rest_bits = filter_bits(rest.withColumn("level", F.lit(1)))
+    else:  # too many to tell apart: every gram that isn't found is looked up
+        rest_bits = np.full_like(bits, 255)
 
     from_common = least_level({level: n / level for level, n in words.items()}, COMMON_WORDS)
     known = counts.where(is_word & (F.col("level") >= from_common)).select("gram", "n").toArrow().sort_by("gram")
     common = (known["gram"].to_numpy(), known["n"].to_numpy())
     return NgramModel(
-        spark.sparkContext.broadcast(bits.reshape(-1)),
+        spark.sparkContext.broadcast(bits),
+        spark.sparkContext.broadcast(rest_bits),
         spark.sparkContext.broadcast(common),
         counts.where(is_word & (F.col("level") < from_common)).select("gram", "n"),
+        rest,
+        ("pair",) * (left_pairs > 0) + ("word", "before") * (left_words > 0),
         sum(r.n for r in rows if r.word),
         sum(words.values()),
     )
 
 
-def pair_scores(tokens: np.ndarray, bits: np.ndarray, total: int, distinct: int) -> np.ndarray:
+def pair_scores(
+    tokens: np.ndarray, bits: np.ndarray, rest_bits: np.ndarray, total: int, distinct: int
+) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
     """log10 probability of each token after the one before it.
 
     A pair's count is smoothed with ``CONTEXT_WEIGHT`` times the probability of the word alone.
+    Tokens with a count that only the table of the rest may hold get the part that is known without
+    it.  Their places follow, and for each its pair, the words to look up and the counts known.
     """
     counts = level_counts()
     words, word = np.unique(tokens, return_inverse=True)
-    alone = counts[read_levels(bits, words)]
     pairs, first, pair = np.unique(word_pairs(tokens), return_index=True, return_inverse=True)
     second = word[first]
     before = np.where(first > 0, word[first - 1], np.searchsorted(words, END))
-    together = np.minimum(counts[read_levels(bits, pairs)], np.minimum(alone[before], alone[second]))
+    levels = [read_levels(bits, grams) for grams in (words, pairs)]
+    in_rest = [np.zeros(len(grams), bool) for grams in (words, pairs)]
+    for grams, level, there in zip((words, pairs), levels, in_rest):
+        there[found_at(rest_bits, grams, np.flatnonzero(level == 0), 1)] = True
+    alone, together = (counts[level] for level in levels)
+
     chance = (alone[second] + 0.5) / (total + 0.5 * (distinct + 1))
-    smoothed = (together + CONTEXT_WEIGHT * np.minimum(chance, 1.0)) / (alone[before] + CONTEXT_WEIGHT)
-    return np.log10(smoothed)[pair]
+    seen = np.minimum(together, np.minimum(alone[before], alone[second]))
+    smoothed = seen + CONTEXT_WEIGHT * np.minimum(chance, 1.0)
+    pair_open, word_open, before_open = in_rest[1], in_rest[0][second], in_rest[0][before]
+    unsettled = pair_open | word_open | before_open
+    score = np.where(unsettled, 0.0, np.log10(smoothed)) - np.where(before_open, 0.0, np.log10(alone[before] + CONTEXT_WEIGHT))
+
+    at = np.flatnonzero(unsettled[pair])
+    of = pair[at]
+    known = [
+        pa.array(signed(pairs[of])),
+        pa.array(signed(words[second[of]]), mask=~word_open[of]),
+        pa.array(signed(words[before[of]]), mask=~before_open[of]),
+        pa.array(together[of].astype(np.float32), mask=pair_open[of]),
+        pa.array(alone[second[of]].astype(np.float32), mask=word_open[of]),
+    ]
+    return score[pair], at, pa.StructArray.from_arrays(known, UNSETTLED)
+
+
+def unsettled_scores(unsettled: DataFrame, model: NgramModel) -> DataFrame:
+    """``row, unsettled_score``: what the tokens add whose counts may stand in the table of the rest.
+
+    Where ``n_before`` is null, the scores have the part of the word before already.
+    """
+    rows = unsettled.withColumn("n_before", F.lit(None).cast("long"))
+    found = model.rest.select(F.col("gram").alias("_key"), F.col("n").alias("_n"))
+    for gram in ("word", "before", "pair"):
+        asked = F.col(gram).isNotNull() & F.col(f"n_{gram}").isNull()
+        if gram in model.looked_up:
+            # A word that needs no look-up goes with its pair, so that no key gathers many rows.
+            rows = rows.withColumns({"_key": F.coalesce(gram, "pair"), "_asked": asked}).drop(gram).join(found, "_key", "left")
+            count = F.when(F.col("_asked"), F.coalesce("_n", F.lit(0))).otherwise(F.col(f"n_{gram}"))
+            rows = rows.withColumn(f"n_{gram}", count).drop("_key", "_asked", "_n")
+        else:
+            rows = rows.withColumn(f"n_{gram}", F.when(asked, 0).otherwise(F.col(f"n_{gram}"))).drop(gram)
+    chance = (F.col("n_word") + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
+    seen = F.least("n_pair", "n_word", "n_before") + CONTEXT_WEIGHT * F.least(chance, F.lit(1.0))
+    context = F.coalesce(F.log10(F.col("n_before") + CONTEXT_WEIGHT), F.lit(0.0))
+    return rows.groupBy("row").agg(F.sum(F.log10(seen) - context).alias("unsettled_score"))
 
 
 def score_texts(docs: DataFrame, model: NgramModel, *keep: str, text: str = "text") -> DataFrame:
@@ -221,44 +296,50 @@ def score_texts(docs: DataFrame, model: NgramModel, *keep: str, text: str = "tex
     counts; ``n_tokens`` counts the tokens and ``n_known`` those that training texts hold.  A null
     text counts as empty and has an end token only.  Repeated rows are scored each.
     """
-    bits, common, total, distinct = model.bits, model.common, model.tokens, model.distinct
+    bits, rest_bits, common, total, distinct = model.bits, model.rest_bits, model.common, model.tokens, model.distinct
     rows = docs.select(F.struct(*keep).alias("kept"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+    looked_up = "array<struct<pair: long, word: long, before: long, n_pair: float, n_word: float>>"
 
-    @F.arrow_udf("struct<n_tokens: long, n_known: long, known: double, score: double, others: array<long>>")
+    @F.arrow_udf(f"struct<n_tokens: long, n_known: long, known: double, score: double, others: array<long>, unsettled: {looked_up}>")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = ["n_tokens", "n_known", "known", "score", "others"]
+        names = ["n_tokens", "n_known", "known", "score", "others", "unsettled"]
         grams, times = common.value
         for texts in batches:
             parts = []
             sizes = pc.binary_length(texts).fill_null(0).to_numpy()
             for start, stop in groups_of(sizes, CHARS_AT_ONCE):
                 tokens, ends = text_tokens(texts[start:stop])
-                starts = np.concatenate([[0], ends[:-1]])
+                edges = np.concatenate([[0], ends])
                 n = np.zeros(len(tokens))
                 if len(grams):
                     at = np.minimum(np.searchsorted(grams, signed(tokens)), len(grams) - 1)
                     n = np.where(grams[at] == signed(tokens), times[at], 0)
-                sums = [np.add.reduceat(x, starts) for x in (n > 0, np.where(n > 0, np.log10(n + 0.5), 0.0), pair_scores(tokens, bits.value, total, distinct))]
-                others = np.concatenate([[0], np.cumsum(n == 0)])[np.concatenate([[0], ends])]
-                others = pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(signed(tokens)[n == 0]))
-                columns = [pa.array(ends - starts), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), others]
+                scores, places, unsettled = pair_scores(tokens, bits.value, rest_bits.value, total, distinct)
+                sums = [np.add.reduceat(x, edges[:-1]) for x in (n > 0, np.where(n > 0, np.log10(n + 0.5), 0.0), scores)]
+                others = pa.ListArray.from_arrays(pa.array(np.searchsorted(np.flatnonzero(n == 0), edges), pa.int32()), pa.array(signed(tokens)[n == 0]))
+                unsettled = pa.ListArray.from_arrays(pa.array(np.searchsorted(places, edges), pa.int32()), unsettled)
+                columns = [pa.array(np.diff(edges)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), others, unsettled]
                 parts.append(pa.StructArray.from_arrays(columns, names))
             yield pa.concat_arrays(parts) if parts else pa.array([], measured)
 
-    measured = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("known", pa.float64()), ("score", pa.float64()), ("others", pa.list_(pa.int64()))])
+    sums = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("known", pa.float64()), ("score", pa.float64())]
+    counts = pa.struct([(name, pa.float32() if name.startswith("n_") else pa.int64()) for name in UNSETTLED])
+    measured = pa.struct([*sums, ("others", pa.list_(pa.int64())), ("unsettled", pa.list_(counts))])
+
     scored = stored(rows.select("row", "kept", measure("text").alias("m")).select("row", "kept", "m.*"), "scored-texts")
     # Words outside the common ones are few in number and joined with their exact counts.
     others = scored.select("row", F.explode("others").alias("gram")).join(model.rare, "gram", "left")
     counted = others.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest"))
+    settled = unsettled_scores(scored.select("row", F.inline("unsettled")), model)
     size = float(np.log10(total + 0.5 * (distinct + 1)))
     base = F.col("known") + F.coalesce("rest", F.lit(0.0)) - F.col("n_tokens") * size
-    return scored.join(counted, "row", "left").select(
+    return scored.join(counted, "row", "left").join(settled, "row", "left").select(
         "kept.*",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("unsettled_score", F.lit(0.0))).alias("score"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -45,6 +46,33 @@ def test_base_scores_equal_plain_counts(spark, monkeypatch, common_words):
         assert r.base_score == pytest.approx(base) and r.score <= 0 and r.row == "clash"
 
 
+@pytest.mark.parametrize("room", [1, 30, 1 << 20])
+def test_grams_without_room_in_the_filter_keep_their_counts(spark, monkeypatch, room):
+    monkeypatch.setattr(ngram_scores, "BITS_PER_ENTRY", ngram_scores.BLOCKS * ngram_scores.BLOCK_BITS // room)
+    texts = ["a b c", "a b d", "b c e f", "e f g", "g a c", "a b q c e f"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = [plain_tokens(t) for t in texts[:3]]
+    words = Counter(token for tokens in learned for token in tokens)
+    pairs = Counter(pair for tokens in learned for pair in zip(["\n", *tokens], tokens))
+    model = learn_ngrams(docs.where("doc_id < 3"))
+    for r in score_texts(docs, model, "doc_id").collect():
+        score = 0.0
+        tokens = plain_tokens(texts[r.doc_id])
+        for before, word in zip(["\n", *tokens], tokens):
+            chance = (words[word] + 0.5) / (sum(words.values()) + 0.5 * (len(words) + 1))
+            seen = pairs[before, word] if pairs[before, word] >= ngram_scores.LEAST_PAIR else 0
+            score += math.log10((seen + ngram_scores.CONTEXT_WEIGHT * chance) / (words[before] + ngram_scores.CONTEXT_WEIGHT))
+        assert r.score == pytest.approx(score)
+
+
+def test_unknown_grams_taken_for_ones_of_the_table_count_as_unseen(spark):
+    docs = spark.createDataFrame([(1, "a b a b"), (2, "a x y b")], "doc_id long, text string")
+    model = learn_ngrams(docs.where("doc_id = 1"))
+    asking = replace(model, rest_bits=spark.sparkContext.broadcast(np.full_like(model.rest_bits.value, 255)))
+    plain, asked = (dict(score_texts(docs, m, "doc_id").select("doc_id", "score").collect()) for m in (model, asking))
+    assert asked == pytest.approx(plain)
+
+
 def test_seen_pairs_raise_the_score_of_unseen_texts(spark, data_dir):
     scores = document_scores(spark, f"{data_dir}/sf0.01").where("held_out")
     row = scores.agg(F.sum("score").alias("model"), F.sum("base_score").alias("words")).first()
