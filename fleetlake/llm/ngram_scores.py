@@ -2,12 +2,16 @@
 
 Counts are stored on a logarithmic scale: a word or pair of words at level 5 is entered
 five times, as its levels 1 to 5.  A count is read back by asking for level 1, 2, 3, ...
-until the filter says no.  The filter has a fixed size, so it can be sent to every worker
-however large the corpus is.  Where not all words and pairs fit, it holds the most frequent
-ones and the others stay in a table with their exact counts, which is joined with the tokens
+until the filter says no.  Pairs leave out the levels that none of them has.
+
+The filter has a fixed size, so it can be sent to every worker however large the corpus is.
+Where not all words and pairs fit, it holds the most frequent ones and the others stay in a table with their exact counts, which is joined with the tokens
 that need it.  A second filter tells most of these from tokens that no table knows.
 A pair counts if it occurs twice; any other one counts through its second word alone.
 
+Texts are cut into groups of bounded size, and Arrow's spare memory is given back after each
+batch, so that a worker needs little memory besides the filters.
+
 Words are runs of characters other than ASCII white space, with A to Z in lower case.
 Each text ends with one more token.  Words and pairs are known by 63-bit hashes.
 """
@@ -32,13 +36,17 @@ from fleetlake.llm.storage import read_table, stored
 BLOCKS = 256
 BLOCK_BITS = 1 << 20
 IN_BLOCK = np.uint64(BLOCK_BITS - 1)
+BITS = np.uint8(1) << np.arange(8, dtype=np.uint8)
 BITS_PER_ENTRY = 10
 PROBES = 6
 LEVEL_BASE = 1.5
 COMMON_WORDS = 1 << 20
 CONTEXT_WEIGHT = 200.0
-CHARS_AT_ONCE = 8_000_000
+COUNTED_AT_ONCE = 4_000_000
+SCORED_AT_ONCE = 2_000_000
 LEAST_PAIR = 2
+# Levels that no pair has, as it would have to occur less often; pairs are entered without them.
+NO_PAIR_LEVELS = int(np.log(LEAST_PAIR) / np.log(LEVEL_BASE) + 1e-9)
 END = np.uint64(0x9E3779B97F4A7C14)
 UNSETTLED = ["pair", "word", "before", "n_pair", "n_word"]
 
@@ -92,7 +100,8 @@ def bit_places(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def block_of(grams: np.ndarray) -> np.ndarray:
-    return (mixed(grams) >> np.uint64(56)).astype(np.int64) % BLOCKS
+    """The block of each gram; sorted grams ask for one block after the other, which is much faster."""
+    return (grams >> np.uint64(56)).astype(np.int64) % BLOCKS
 
 
 def build_block(grams: np.ndarray, levels: np.ndarray) -> bytes:
@@ -107,12 +116,15 @@ def build_block(grams: np.ndarray, levels: np.ndarray) -> bytes:
 
 def found_at(bits: np.ndarray, grams: np.ndarray, asked: np.ndarray, level: int) -> np.ndarray:
     """Those of the places ``asked`` whose gram the filter holds at a level."""
-    start = block_of(grams[asked]) * (BLOCK_BITS // 8)
-    at, step = bit_places(grams[asked], level)
-    for i in range(PROBES):
-        place = ((at + np.uint64(i) * step) & IN_BLOCK).view(np.int64)
-        found = (bits[start + (place >> 3)] >> (place & 7).astype(np.uint8)) & 1 == 1
-        asked, start, at, step = asked[found], start[found], at[found], step[found]
+    asked_grams = grams[asked]
+    at, step = bit_places(asked_grams, level)
+    start = block_of(asked_grams) * (BLOCK_BITS // 8)
+    for _ in range(PROBES):
+        place = at.view(np.int64)
+        # Most grams are gone after the first bits, and places are quicker to take than a mask.
+        found = np.flatnonzero(bits[start + (place >> 3)] & BITS[place & 7])
+        asked, start, step = asked[found], start[found], step[found]
+        at = (at[found] + step) & IN_BLOCK
     return asked
 
 
@@ -152,11 +164,12 @@ def gram_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             texts = batch["text"]
             sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-            for start, stop in groups_of(sizes, CHARS_AT_ONCE):
+            for start, stop in groups_of(sizes, COUNTED_AT_ONCE):
                 tokens, _ = text_tokens(texts[start:stop])
                 for grams in (tokens, word_pairs(tokens)):
                     found, n = np.unique(grams, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(signed(found)), pa.array(n)], ["gram", "n"])
+            pa.default_memory_pool().release_unused()
 
     counts = docs.select(F.col(text).alias("text")).mapInArrow(count, "gram long, n long")
     return counts.groupBy("gram").agg(F.sum("n").alias("n")).where((F.col("gram") % 2 == 0) | (F.col("n") >= LEAST_PAIR))
@@ -196,8 +209,9 @@ def filter_bits(grams: DataFrame) -> np.ndarray:
 def learn_ngrams(docs: DataFrame, text: str = "text") -> NgramModel:
     """The model of all texts of ``docs``; null texts count as empty."""
     spark = docs.sparkSession
-    counts = stored(gram_counts(docs, text).withColumn("level", level_of(F.col("n"))), "ngrams")
     is_word = F.col("gram") % 2 == 0
+    level = level_of(F.col("n")) - F.when(is_word, 0).otherwise(NO_PAIR_LEVELS)
+    counts = stored(gram_counts(docs, text).withColumn("level", level), "ngrams")
     rows = counts.groupBy(is_word.alias("word"), "level").agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
     words, pairs = ({r.level: r.grams for r in rows if r.word == kind} for kind in (True, False))
     entries = BLOCKS * BLOCK_BITS // BITS_PER_ENTRY
@@ -246,7 +260,7 @@ def pair_scores(
     in_rest = [np.zeros(len(grams), bool) for grams in (words, pairs)]
     for grams, level, there in zip((words, pairs), levels, in_rest):
         there[found_at(rest_bits, grams, np.flatnonzero(level == 0), 1)] = True
-    alone, together = (counts[level] for level in levels)
+    alone, together = counts[levels[0]], counts[np.where(levels[1] > 0, levels[1] + NO_PAIR_LEVELS, 0)]
 
     chance = (alone[second] + 0.5) / (total + 0.5 * (distinct + 1))
     seen = np.minimum(together, np.minimum(alone[before], alone[second]))
@@ -307,7 +321,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *keep: str, text: str = "tex
         for texts in batches:
             parts = []
             sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-            for start, stop in groups_of(sizes, CHARS_AT_ONCE):
+            for start, stop in groups_of(sizes, SCORED_AT_ONCE):
                 tokens, ends = text_tokens(texts[start:stop])
                 edges = np.concatenate([[0], ends])
                 n = np.zeros(len(tokens))
@@ -321,6 +335,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *keep: str, text: str = "tex
                 columns = [pa.array(np.diff(edges)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), others, unsettled]
                 parts.append(pa.StructArray.from_arrays(columns, names))
             yield pa.concat_arrays(parts) if parts else pa.array([], measured)
+            pa.default_memory_pool().release_unused()
 
     sums = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("known", pa.float64()), ("score", pa.float64())]
     counts = pa.struct([(name, pa.float32() if name.startswith("n_") else pa.int64()) for name in UNSETTLED])

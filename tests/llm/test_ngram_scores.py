@@ -65,6 +65,14 @@ def test_grams_without_room_in_the_filter_keep_their_counts(spark, monkeypatch,
         assert r.score == pytest.approx(score)
 
 
+def test_pairs_take_room_for_their_own_levels_only(spark, monkeypatch):
+    monkeypatch.setattr(ngram_scores, "BITS_PER_ENTRY", ngram_scores.BLOCKS * ngram_scores.BLOCK_BITS // 62)
+    # Five words ten times each and the end take 31 of 62 entries; 24 pairs occur twice.
+    text = " ".join("aabacadaebbcbdbeccdceddee" * 2)
+    model = learn_ngrams(spark.createDataFrame([(text,)], "text string"))
+    assert model.looked_up == () and model.rest.isEmpty()
+
+
 def test_unknown_grams_taken_for_ones_of_the_table_count_as_unseen(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "a x y b")], "doc_id long, text string")
     model = learn_ngrams(docs.where("doc_id = 1"))
