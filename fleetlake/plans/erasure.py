@@ -46,18 +46,24 @@ def read_whole(spark: SparkSession, path: str, partitions: tuple[str, ...]) -> D
 
 
 def erase_from_partitions(spark: SparkSession, path: str, partitions: tuple[str, ...], erased: Column) -> None:
-    """Write the partitions that hold erased rows anew without them."""
+    """Write the partitions that hold erased rows anew without them.
+
+    No file has rows of several partitions, so the rows kept are written by the tasks that read
+    them, without being moved.  They replace the old files only once all of them are written.
+    """
     rows = read_whole(spark, path, partitions)
     if rows is None:
         return
-    touched = stored(rows.where(erased).select(*partitions).distinct(), "touched")
+    held = rows.groupBy(*partitions).agg(F.bool_or(erased).alias("_touched"), F.bool_and(erased).alias("_emptied"))
+    touched = stored(held.where("_touched"), "touched")
     # Partition filters on a joined table prune the scan to the touched folders.
-    kept = stored(rows.join(touched.where(f"{partitions[0]} > ''"), list(partitions), "left_semi").where(~erased), "kept")
-    replace_partitions(kept.select(*rows.columns), path, *partitions)
+    kept = rows.join(touched.where(f"{partitions[0]} > ''"), list(partitions), "left_semi").where(~erased)
+    replace_partitions(kept.select(*rows.columns), path, *partitions, gathered=True)
     # Partitions left without any row: at most the hours in which the vehicle was on its own.
-    for row in touched.join(kept, list(partitions), "left_anti").collect():
+    nothing = spark.createDataFrame([], T.StructType([f for f in rows.schema if f.name not in partitions]))
+    for row in touched.where("_emptied").collect():
         folder = "/".join(f"{name}={row[name]}" for name in partitions)
-        write_snapshot(kept.drop(*partitions).where("false"), f"{path}/{folder}")
+        write_snapshot(nothing, f"{path}/{folder}")
 
 
 def erase_from_table(spark: SparkSession, path: str, erased: Column) -> None:

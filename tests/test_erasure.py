@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from fleetlake.operators.audits import quarantine
+from fleetlake.plans import erasure
 from fleetlake.plans.erasure import busiest_vehicle, erase_vehicle_rows
 from fleetlake.plans.layers import LakePaths, refresh
 from fleetlake.sinks.lake import write_snapshot
@@ -52,3 +53,13 @@ def test_the_lake_equals_one_without_the_vehicle(spark, scratch_dir):
             assert row.erased_rows == 0 if again else row.erased_rows + row.rows_left >= before[name]
     files = spark.read.option("recursiveFileLookup", "true").schema("vin string").parquet(lake.bronze, lake.silver, f"{lake.gold}/versions", lake.quarantine)
     assert {row.vin for row in files.distinct().collect()} == set(others)
+
+
+def test_rows_that_stay_are_written_once(spark, scratch_dir, monkeypatch):
+    path, store, stored = f"{scratch_dir}/table", erasure.stored, []
+    rows = [(vin, i, f"2025-03-0{day}", hour) for i, (vin, day, hour) in enumerate([("A", 1, 5), ("B", 1, 5), ("A", 2, 6), ("B", 3, 7), (None, 1, 5)])]
+    spark.createDataFrame(rows, "vin string, n int, date string, hour int").write.partitionBy("date", "hour").parquet(path)
+    monkeypatch.setattr(erasure, "stored", lambda df, name: stored.append(df.columns) or store(df, name))
+    erasure.erase_from_partitions(spark, path, ("date", "hour"), F.coalesce(F.col("vin") == "A", F.lit(False)))
+    assert {row.n for row in spark.read.parquet(path).collect()} == {1, 3, 4}
+    assert stored and all("n" not in columns for columns in stored)
