@@ -51,19 +51,27 @@ def _shifted_digits(number: Column) -> Column:
     return F.concat(F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit("")), whole)
 
 
-def _truncated(text: Column, integral_type: str) -> Column:
-    n = number_text(text)
-    integer_part = F.substring_index(n, ".", 1)
-    # An array of one element binds the text once for the many steps of the rare exponent form.
-    shifted = F.transform(F.array(F.lower(n)), _shifted_digits)[0]
+def _whole_part(number: Column, integral_type: str) -> Column:
+    """A number as matched by the pattern, truncated toward zero; null for the empty text."""
+    integer_part = F.substring_index(number, ".", 1)
     return (
-        F.when(n == F.lit(""), F.lit(None).cast(integral_type))
-        .when(F.lower(n).contains("e"), shifted.try_cast(integral_type))
+        F.when(number == F.lit(""), F.lit(None).cast(integral_type))
+        .when(F.lower(number).contains("e"), _shifted_digits(F.lower(number)).try_cast(integral_type))
         .when(integer_part.isin("", "+", "-"), F.lit(0).cast(integral_type))
         .otherwise(integer_part.try_cast(integral_type))
     )
 
 
+def _truncated(text: Column, integral_type: str) -> Column:
+    """Numeric text truncated toward zero, by the full pattern.
+
+    An array of one element binds the matched number, so the pattern runs once.  It also keeps
+    the many steps after it out of the code that Spark generates for every row, which is then
+    small enough for the JVM to compile soon instead of running it interpreted.
+    """
+    return F.transform(F.array(number_text(text)), lambda number: _whole_part(number, integral_type))[0]
+
+
 def _edges_are_digits(text: Column) -> Column:
     """The text starts with a digit or sign and ends with a digit."""
     first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)

@@ -45,9 +45,9 @@ def quarantine(raw: DataFrame) -> DataFrame:
     """
     tagged = tag_failures(raw)
     passing = tagged.where(F.col("_reason").isNull())
-    newest = passing.groupBy("vin", "_ts").agg(F.max("ingest_seq").alias("_kept_seq"))
+    newest = passing.groupBy("vin", "_ts").agg(F.max("ingest_seq").alias("_kept_seq"), F.count(F.lit(1)).alias("_copies"))
     superseded = (
-        passing.join(newest, ["vin", "_ts"])
+        passing.join(newest.where("_copies > 1"), ["vin", "_ts"])
         .where(F.col("ingest_seq") < F.col("_kept_seq"))
         .withColumn("_reason", F.lit("superseded_duplicate"))
     )

@@ -22,6 +22,12 @@ def test_truncated_numbers(spark):
     assert got == [12, -3, 0, 0, 1740, 1740832454216, None, None, None, None, None, None, 7, 5, None, None]
 
 
+def test_each_number_is_matched_once(spark):
+    """The pattern is the costly step of every scan of the feed, so its result is bound, not repeated."""
+    df = spark.createDataFrame([(" 7.5 ",)], "v string").select(parse_truncated_long(F.col("v")).alias("n"))
+    assert df._jdf.queryExecution().analyzed().toString().count("regexp_extract(v") == 1
+
+
 def test_decimal_double_rejects_nan_and_suffixes(spark):
     got = _one(spark, ["12.5", "NaN", "2f", " 3 ", "-1e2", None], parse_decimal_double)
     assert got == [12.5, None, None, 3.0, -100.0, None]
